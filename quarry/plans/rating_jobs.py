@@ -256,3 +256,39 @@ def latest_rating_table(spark: SparkSession, rating_lines: DataFrame, state_dir:
 def latest_rating_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "rating_lines").select("line_id", "file", "line")
     return latest_rating_table(spark, lines, new_run_dir(spark, "latest-ratings"))
+
+
+# -- co-rating neighbours ----------------------------------------------------------------
+
+def similar_movies(
+    spark: SparkSession, tables_dir: str, k: int = 10, movie_blocks: int | None = None, user_blocks: int | None = None
+) -> DataFrame:
+    """For each movie, the k movies with the most common raters (ties to the smaller id)."""
+    from quarry.operators.cooccurrence import co_rating_counts
+
+    r = ratings_of(spark, tables_dir)
+    rated = r.filter(F.col("userid").isNotNull() & F.col("movieid").isNotNull() & F.col("rate").isNotNull())
+    pairs = co_rating_counts(rated.select("userid", "movieid").distinct(), movie_blocks, user_blocks)
+    order = [F.col("co_raters").desc(), F.col("other_movieid").asc()]
+    return R.top_k_per_group(pairs, ["movieid"], order, k).select("movieid", "rank", "other_movieid", "co_raters")
+
+
+# -- factor models -----------------------------------------------------------------------
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top k catalog movies per user that the user has not rated, from an ALS model on all ratings."""
+    from quarry.operators.models import recommend_unseen, train_factor_model, training_ratings
+
+    ratings = ratings_of(spark, tables_dir)
+    train = training_ratings(ratings)
+    model = train_factor_model(spark, train)
+    catalog = movies_of(spark, tables_dir).filter(F.col("movieid").isNotNull()).select("movieid").distinct()
+    seen = ratings.filter(F.col("userid").isNotNull() & F.col("movieid").isNotNull()).select("userid", "movieid").distinct()
+    return recommend_unseen(model, seen, catalog, k)
+
+
+def rating_model_rmse(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
+    """Train on older ratings, score newer ones; RMSE of the model and of the global-mean baseline."""
+    from quarry.operators.models import time_split_rmse
+
+    return time_split_rmse(spark, ratings_of(spark, tables_dir), test_share)

@@ -207,7 +207,7 @@ FROM ratings WHERE movieid IS NOT NULL GROUP BY movieid
 """)
 
 MOVIE_COUNTS_SQL = _with("""
-SELECT movieid, count(*) AS ratings, count(rate) AS rated, CAST(sum(rate) AS BIGINT) AS rate_sum, avg(rate) AS avgrate
+SELECT movieid, count(*) AS ratings, count(rate) AS rated, CAST(coalesce(sum(rate), 0) AS BIGINT) AS rate_sum, avg(rate) AS avgrate
 FROM ratings WHERE movieid IS NOT NULL GROUP BY movieid
 """)
 

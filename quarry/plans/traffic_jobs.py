@@ -177,3 +177,11 @@ def apply_deliveries(spark: SparkSession, log: DataFrame, state_dir: str) -> Dat
 def traffic_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = new_run_dir(spark, "traffic-daily")
     return apply_deliveries(spark, _log(spark, tables_dir, "line_id", "received_at", "line"), state)
+
+
+def phone_usage_clusters(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Usage profiles: KMeans over per-phone volume, line count and hour-of-day activity."""
+    from quarry.operators.models import usage_clusters
+
+    lines = T.unique_valid_lines(_log(spark, tables_dir, "line_id", "line"), event_time=True)
+    return usage_clusters(lines, k)
