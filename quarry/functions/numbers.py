@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits and nothing else.
 INT_TEXT = r"\A[+-]?[0-9]+\z"
+_INT_GROUP = r"\A([+-]?[0-9]+)\z"
+_SPACED_INT_GROUP = r"\A *([+-]?[0-9]+) *\z"
+
+# Each parser refers to its input exactly once: when Catalyst pushes a filter
+# on a parsed column below the projection, it inlines the expression, and an
+# input used twice would double the inlined work at every level. A text that
+# does not match extracts as '', which ``try_cast`` turns into NULL.
 
 
 def strict_long(text: Column) -> Column:
     """BIGINT if ``text`` is exactly a signed decimal that fits 64 bits, else NULL."""
-    return F.when(text.rlike(INT_TEXT), text.try_cast("long"))
+    return F.regexp_extract(text, _INT_GROUP, 1).try_cast("long")
 
 
 def strict_bigint_text(text: Column) -> Column:
@@ -25,9 +32,11 @@ def strict_bigint_text(text: Column) -> Column:
 
 
 def trimmed_int(text: Column) -> Column:
-    """INT from a field with surrounding spaces removed; NULL unless sign + digits in 32-bit range."""
-    trimmed = F.regexp_replace(text, r"\A +| +\z", "")
-    return F.when(trimmed.rlike(INT_TEXT), trimmed.try_cast("int"))
+    """INT from a field with surrounding spaces removed; NULL unless sign + digits in 32-bit range.
+
+    Only the space character counts as surrounding space, not tabs or other blanks.
+    """
+    return F.regexp_extract(text, _SPACED_INT_GROUP, 1).try_cast("int")
 
 
 def wrap_int32(value: Column) -> Column:

@@ -17,7 +17,7 @@ MAX_EVENT_MS = 253_402_300_799_999
 
 def epoch_ms_from_digits(text: Column) -> Column:
     """Epoch milliseconds from a field of ASCII digits only; NULL for anything else."""
-    ms = F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
+    ms = F.regexp_extract(text, r"\A([0-9]+)\z", 1).try_cast("long")
     return F.when(ms <= F.lit(MAX_EVENT_MS), ms)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import INT_TEXT, trimmed_int
+from quarry.functions.numbers import trimmed_int
 
 # Column layouts of the three files: (name, type) in field order.
 USER_FIELDS = [("userid", "int"), ("sex", "string"), ("age", "int"), ("occupation", "int"), ("zipcode", "int")]
@@ -23,26 +23,42 @@ NULL_TOKEN = "\\N"
 
 
 def dat_fields(text: Column) -> Column:
-    """Split one line at every '::' after dropping a single trailing CR."""
-    return F.split(F.regexp_replace(text, "\r\\z", ""), "::", -1)
+    """Split one line at every '::' after dropping a single trailing CR (an array of fields)."""
+    return F.split(_strip_cr(text), "::", -1)
 
 
-def _field(parts: Column, index: int) -> Column:
-    raw = F.get(parts, index)
-    return F.when(raw != F.lit(NULL_TOKEN), raw)
+def _strip_cr(text: Column) -> Column:
+    return F.regexp_replace(text, "\r\\z", "")
 
 
-def _typed(parts: DataFrame, layout) -> list[Column]:
-    cols = []
-    for i, (name, kind) in enumerate(layout):
-        value = _field(F.col("_parts"), i)
-        cols.append((trimmed_int(value) if kind == "int" else value).alias(name))
-    return cols
+def _field_count(text: Column) -> Column:
+    """Number of '::'-separated fields; a blank line has one."""
+    return ((F.length(text) - F.length(F.replace(text, F.lit("::"), F.lit("")))) / 2 + 1).cast("int")
+
+
+def _piece(text: Column, index: int) -> Column:
+    """Field ``index`` (0-based) by a plain, non-regex search for '::' ('' when missing)."""
+    return F.split_part(text, F.lit("::"), F.lit(index + 1))
+
+
+def _text_field(text: Column, count: Column, index: int) -> Column:
+    raw = F.when(count > index, _piece(text, index))
+    return F.when(raw != F.lit(NULL_TOKEN), raw)
 
 
 def _parse(lines: DataFrame, layout, text: Column) -> DataFrame:
-    parts = lines.select("line_id", dat_fields(text).alias("_parts"))
-    return parts.select("line_id", *_typed(parts, layout))
+    """Integer fields parse straight from their piece (a missing or \\N piece never reads as a
+    number); text fields also need the field count to tell a missing field from an empty one."""
+    clean = lines.select("line_id", _strip_cr(text).alias("_t"))
+    t = F.col("_t")
+    counted = clean.select("line_id", "_t", _field_count(t).alias("_n"))
+    cols = []
+    for i, (name, kind) in enumerate(layout):
+        if kind == "int":
+            cols.append(trimmed_int(_piece(t, i)).alias(name))
+        else:
+            cols.append(_text_field(t, F.col("_n"), i).alias(name))
+    return counted.select("line_id", *cols)
 
 
 def latin1_text(raw: Column) -> Column:
@@ -73,21 +89,20 @@ def dat_rejects(lines: DataFrame, table_name: str, layout, text: Column | None =
     nor readable by the parse rule.
     """
     text = F.col("line") if text is None else text
-    parts = lines.select("line_id", dat_fields(text).alias("_parts"))
+    clean = lines.select("line_id", _strip_cr(text).alias("_t"))
+    counted = clean.select("line_id", "_t", _field_count(F.col("_t")).alias("_n"))
     bad_value = F.lit(False)
     for i, (_, kind) in enumerate(layout):
         if kind != "int":
             continue
-        raw = F.get(F.col("_parts"), i)
-        trimmed = F.regexp_replace(raw, r"\A +| +\z", "")
-        readable = trimmed.rlike(INT_TEXT) & trimmed.try_cast("int").isNotNull()
-        bad_value = bad_value | ~((raw == F.lit(NULL_TOKEN)) | readable)
+        raw = _piece(F.col("_t"), i)
+        bad_value = bad_value | ~((raw == F.lit(NULL_TOKEN)) | trimmed_int(raw).isNotNull())
     reason = (
-        F.when(F.size("_parts") != len(layout), F.lit("fields"))
+        F.when(F.col("_n") != len(layout), F.lit("fields"))
         .when(bad_value, F.lit("value"))
     )
     return (
-        parts.select(F.lit(table_name).alias("table_name"), "line_id", reason.alias("reason"))
+        counted.select(F.lit(table_name).alias("table_name"), "line_id", reason.alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
 

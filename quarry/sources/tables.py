@@ -7,6 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.session import table_path
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``; callers select columns so the scan prunes the rest."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``; callers select columns so the scan prunes the rest.
+
+    A Parquet row group is the smallest unit a scan can split, so a table
+    written as fewer row groups than the session has cores would parse its
+    text on a few cores only. With ``spread`` such a table gets a round-robin
+    repartition to the session's parallelism right after the scan. A large
+    table already has more splits than cores, and then nothing is added.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
