@@ -5,12 +5,14 @@ equi-joins: NULL ids never match and a user or movie listed twice multiplies
 its rows, exactly as a SQL join over the raw files would.
 
 Scale notes. The rating table is the fact table and one account may hold a
-large share of it. Wherever a question groups by a user or movie attribute,
-ratings are first reduced per join key (count, rated count, rate sum) and only
-then joined to the dimension, so the shuffle carries one row per key instead of
-one per rating and a hot account becomes a single partial-aggregate row. The
-final mean is the ratio of exact integer sums, which equals ``avg`` over the
-joined rows.
+large share of it. Questions about users alone reduce ratings per userid
+(count, rated count, rate sum) before joining the user lines, so a hot account
+becomes one partial-aggregate row. Questions about (user attribute, title)
+join ratings to users, reduce per (attribute, movieid) with partial
+aggregation, and only then join the movie lines, so the movie join sees one
+row per (attribute, movie) instead of one per rating. Genre questions reduce
+per movieid before exploding genres. Every mean is the ratio of exact integer
+sums, which equals ``avg`` over the joined rows.
 """
 
 from __future__ import annotations

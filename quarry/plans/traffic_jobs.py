@@ -35,9 +35,6 @@ def traffic_line_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.line_quality(_log(spark, tables_dir, "line_id", "source", "line"))
 
 
-REPORT_SCHEMA = "phone string, up long, down long, total long"
-
-
 def write_traffic_report(log: DataFrame, out_dir: str, rejects_dir: str | None = None, wrap32: bool = False) -> None:
     """The per-phone report job: totals written as sorted tab-separated lines to a new folder.
 
