@@ -141,14 +141,17 @@ def merge_delivery(table: VersionedTable, tag: str, delivery: DataFrame) -> bool
 
     ``delivery`` holds raw log rows (line_id, line). Line ids merged by any
     earlier delivery are removed with an anti-join before the sums, so a line
-    counts once whichever delivery brings it.
+    counts once whichever delivery brings it. The delivery's new lines are
+    written once, as the commit's side folder, and both the sums and later
+    deliveries' id checks read that folder.
     """
     if table.committed(tag):
         return False
     spark = delivery.sparkSession
-    fresh = T.unique_valid_lines(delivery, event_time=True)
     seen = read_extras(spark, table, "line_id long")
-    fresh = fresh.join(seen, "line_id", "left_anti")
+    consumed = table.new_folder("extra")
+    T.unique_valid_lines(delivery, event_time=True).join(seen, "line_id", "left_anti").write.parquet(consumed)
+    fresh = spark.read.parquet(consumed)
     delta = T.daily_phone_totals(fresh)
     merged = (
         table.current()
@@ -157,7 +160,7 @@ def merge_delivery(table: VersionedTable, tag: str, delivery: DataFrame) -> bool
         .agg(F.sum("lines").alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
         .withColumn("total", F.col("up") + F.col("down"))
     )
-    table.commit(tag, merged, extra=fresh.select("line_id"))
+    table.commit(tag, merged, extra_path=consumed)
     return True
 
 

@@ -60,12 +60,14 @@ class VersionedTable:
     def new_folder(self, kind: str) -> str:
         return f"{self.root}/{kind}/{uuid.uuid4().hex}"
 
-    def commit(self, tag: str, snapshot: DataFrame, extra: DataFrame | None = None) -> None:
-        """Write ``snapshot`` (and ``extra``) to fresh folders, then record the commit."""
+    def commit(self, tag: str, snapshot: DataFrame, extra: DataFrame | None = None, extra_path: str | None = None) -> None:
+        """Write ``snapshot`` (and ``extra``) to fresh folders, then record the commit.
+
+        ``extra_path`` names a side folder the caller already wrote (from :meth:`new_folder`).
+        """
         number = len(self.commits())
         data_path = self.new_folder("data")
         snapshot.write.mode("errorifexists").parquet(data_path)
-        extra_path = None
         if extra is not None:
             extra_path = self.new_folder("extra")
             extra.write.mode("errorifexists").parquet(extra_path)
