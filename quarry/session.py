@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on; a cluster session should carry the same ones.
 RECOMMENDED_CONF = {
@@ -61,12 +62,34 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A folder under the shared folder that no earlier run has used."""
-    base = shared_dir(spark)
-    path = f"{base}/quarry-runs/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A path under the shared folder that no earlier run has used; Spark creates it on the first write."""
+    return f"{shared_dir(spark)}/quarry-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, which cuts its lineage.
+
+    Later steps then reread finished files instead of computing the plan again, also after executors are lost.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per Spark context.
+
+    Functions that run in Python workers import their helpers from here, so the
+    workers need the package even where it is not installed.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_quarry_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="quarry-package-")
+    archive = shutil.make_archive(os.path.join(folder, "quarry"), "zip", os.path.dirname(package), os.path.basename(package))
+    context.addPyFile(archive)
+    context._quarry_shipped = True
 
 
 def table_path(folder: str, name: str) -> str:
