@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_texts
+from quarry.llm.language_model import score_texts
 from quarry.llm.packing import pack_documents
+from quarry.llm.personal_data import find_personal_data
 from quarry.llm.quality import judge_documents
+from quarry.llm.search import top_matches
 from quarry.llm.sharding import assign_shards
 from quarry.llm.tokenizer_files import tokenizer_file
+from quarry.llm.toxicity import THRESHOLD, held_out, score_documents, train_toxicity
 from quarry.session import table_path
 
 SHARDS = 40
@@ -49,3 +53,39 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     judged = judge_documents(_table(spark, folder, "documents").select("doc_id", "text"))
     fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select("doc_id", *[F.col(f"quality.{f}") for f in fields])
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels of two thirds of the ids."""
+    docs = _table(spark, folder, "documents")
+    scored = score_documents(docs, train_toxicity(docs, _table(spark, folder, "labels")))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document: counts and a digest of the base spans, and all spans."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+
+    def written(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", number("email"), number("ip"), number("card"), number("phone"), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the highest inner products for every twentieth one, on components scaled by 64 and rounded down."""
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    scaled = F.transform("embedding", lambda x: F.floor(F.lit(64.0) * x.cast("double")))
+    vectors = _table(spark, folder, "embeddings").filter(finite).select("vec_id", scaled.alias("vector"))
+    return top_matches(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document by a suffix tree and by word counts, learnt from six sevenths of the ids."""
+    return score_texts(_table(spark, folder, "documents"))

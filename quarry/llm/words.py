@@ -40,10 +40,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, first): the byte span of each word and, per text, the number of its first word."""
     inside = np.zeros(len(raw) + 1, dtype=bool)
-    np.logical_not(IS_SPACE[raw], out=inside[:-1])
+    np.logical_not(separators[raw], out=inside[:-1])
     before = np.zeros(len(raw) + 1, dtype=bool)
     before[1:] = inside[:-1]
     begins, ends = inside & ~before, ~inside & before
@@ -72,13 +72,14 @@ def _power(exponents: np.ndarray, low: np.ndarray, base: np.uint64) -> np.ndarra
     return low[exponents % _BLOCK] * high[exponents // _BLOCK]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, first): the 64-bit hash of every word in order, and per text the number of its first word.
+def words_of(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, last, first): the 64-bit hash and the last byte of every word in order, and per text the number of its first word.
 
-    A word's hash is a polynomial in its bytes, taken for all words at once from running sums.
+    A word's hash is a polynomial in its bytes, taken for all words at once from
+    running sums. ``separators`` says for each byte whether it separates words.
     """
     raw, offsets = text_bytes(texts)
-    starts, ends, first = word_bounds(raw, offsets)
+    starts, ends, first = word_bounds(raw, offsets, separators)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     for at in range(0, len(raw), _BLOCK):
         piece = LOWER[raw[at : at + _BLOCK]].astype(np.uint64) + np.uint64(1)
@@ -86,4 +87,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         np.cumsum(piece * _UP[: len(piece)] * scale, out=sums[at + 1 : at + 1 + len(piece)])
         sums[at + 1 : at + 1 + len(piece)] += sums[at]
     value = (sums[ends] - sums[starts]) * _power(starts, _DOWN, _INVERSE)
-    return mix(value + (ends - starts).astype(np.uint64)), first
+    return mix(value + (ends - starts).astype(np.uint64)), LOWER[raw[ends - 1]], first
+
+
+def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, first) as in :func:`words_of`."""
+    hashes, _, first = words_of(texts, separators)
+    return hashes, first
