@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import encode_texts
 from quarry.llm.language_model import score_texts
+from quarry.llm.near_duplicates import near_duplicate_groups, smallest_ids
 from quarry.llm.packing import pack_documents
 from quarry.llm.personal_data import find_personal_data
 from quarry.llm.quality import judge_documents
@@ -89,3 +90,8 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every document by a suffix tree and by word counts, learnt from six sevenths of the ids."""
     return score_texts(_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest id among the near copies that it is linked with."""
+    return smallest_ids(near_duplicate_groups(_table(spark, folder, "documents")))

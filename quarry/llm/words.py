@@ -7,13 +7,20 @@ characters 9 to 13 separate words, so every other byte of the UTF-8 text counts
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so its powers have inverses modulo 2**64
 _BLOCK = 1 << 16
 
+ROWS_AT_ONCE = 1000
+CODES_AT_ONCE = 4_000_000
+
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 IS_SPACE = np.zeros(256, dtype=bool)
@@ -94,3 +101,25 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.
     """(hashes, first) as in :func:`words_of`."""
     hashes, _, first = words_of(texts, separators)
     return hashes, first
+
+
+def counted_codes(texts: DataFrame, codes_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """(code, n) over all codes that ``codes_of`` finds in the texts; each task counts large blocks before the shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def counts() -> pa.RecordBatch:
+            codes, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
+
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                waiting.append(codes_of(batch.column(0).slice(at, ROWS_AT_ONCE)))
+                size += len(waiting[-1])
+                if size >= CODES_AT_ONCE:
+                    yield counts()
+                    waiting, size = [], 0
+        yield counts()
+
+    return texts.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
