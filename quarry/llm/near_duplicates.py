@@ -32,6 +32,7 @@ COMMON_LEAST = 8
 SIGNATURE_BITS = 1024
 FANOUT = 8
 GROUP_BLOCK = 2048
+TOKEN_BITS = 44  # kept of a shingle to find sets that share it; a chance match costs one more check
 FILTER_BITS = 27
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,7 +71,7 @@ def common_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """(doc_id, text_key, set_id, n_shingles, prefix) for every row: the first quarter of its set and one more."""
+    """(doc_id, text_key, set_id, n_shingles, signature, prefix) for every row; ``prefix`` is the first quarter of its set and one more."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,29 +87,57 @@ def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
                     size = (b - a) * (100 - SIMILAR) // 100 + (b > a)
                     prefixes.append((np.concatenate([own[~last], own[last]]) if last.any() else own)[:size])
                 sizes = np.cumsum([0, *map(len, prefixes)])
-                tokens = np.concatenate([np.zeros(0, np.uint64), *prefixes]) >> np.uint64(20)  # shorter: a chance match costs one check
+                tokens = np.concatenate([np.zeros(0, np.uint64), *prefixes]) >> np.uint64(64 - TOKEN_BITS)
+                bits = [signature(shingles[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
                 columns = [
-                    part["doc_id"], part["text_key"], pa.array(_set_ids(shingles, first)), pa.array(np.diff(first)),
+                    part["doc_id"], part["text_key"], pa.array(_set_ids(shingles, first)), pa.array(np.diff(first)), pa.array(bits, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(sizes.astype(np.int32)), pa.array(tokens.view(np.int64))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "set_id", "n_shingles", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "set_id", "n_shingles", "signature", "prefix"])
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, set_id long, n_shingles long, prefix array<long>")
+    return docs.mapInArrow(run, "doc_id long, text_key long, set_id long, n_shingles long, signature binary, prefix array<long>")
 
 
-def _bitmap(ids: DataFrame) -> np.ndarray:
-    """A bitmap of ``2 ** FILTER_BITS`` bits with one set for every id: a small filter that lets all of them pass."""
-    slot = F.shiftrightunsigned("set_id", 64 - FILTER_BITS)
-    packed = ids.select(F.shiftright(slot, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(set_id, {64 - FILTER_BITS}) & 63 as int))").alias("bit"))
-    table = packed.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+def _bitmap(numbers: DataFrame, width: int) -> np.ndarray:
+    """A filter of ``2 ** FILTER_BITS`` bits that lets every number in the first column pass, and few others; numbers have ``width`` bits."""
+    slot = F.shiftrightunsigned(F.col(numbers.columns[0]), width - FILTER_BITS)
+    words = numbers.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
+    table = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
     out[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return out
 
 
+def _passes(bitmap: np.ndarray, numbers: np.ndarray, width: int) -> np.ndarray:
+    slot = numbers.view(np.uint64) >> np.uint64(width - FILTER_BITS)
+    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _shared_tokens(rows: DataFrame) -> DataFrame:
+    """(token, set_id, first): the prefix tokens that at least two sets share, with the smallest of these sets.
+
+    Most tokens occur once. They are counted without their sets, and a filter keeps nearly all of them out of the second shuffle.
+    """
+    repeated = rows.select(F.explode("prefix").alias("token")).groupBy("token").count().filter("count > 1")
+    shared = rows.sparkSession.sparkContext.broadcast(_bitmap(repeated, TOKEN_BITS))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch["prefix"]
+            tokens = lists.flatten().to_numpy()
+            sets = np.repeat(batch["set_id"].to_numpy(), np.diff(lists.offsets.to_numpy()))
+            hit = _passes(shared.value, tokens, TOKEN_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[hit]), pa.array(sets[hit])], ["token", "set_id"])
+
+    found = rows.select("set_id", "prefix").mapInArrow(run, "token long, set_id long").distinct()
+    found = saved(found, "tokens")
+    first = found.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).filter("first < last")
+    return found.join(first.drop("last"), "token")
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, n, signature, shingles) of the ``wanted`` sets (and a few more); copies in one task are written once."""
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted))
+    """(set_id, shingles) of the ``wanted`` sets; copies in one task are written once."""
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted, 64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
@@ -116,17 +145,11 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 shingles, first = shingle_sets(batch["text"].slice(at, ROWS_AT_ONCE))
                 ids = _set_ids(shingles, first)
-                slot = ids.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
-                hit = np.flatnonzero(shared.value[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1))
-                new = [i for i in hit.tolist() if ids[i] not in done and not done.add(ids[i])]
-                sets = [shingles[first[i] : first[i + 1]] for i in new]
-                columns = [
-                    pa.array(ids[new]), pa.array([len(s) for s in sets], pa.int64()), pa.array([signature(s).tobytes() for s in sets], pa.binary()),
-                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "signature", "shingles"])
+                new = [i for i in np.flatnonzero(_passes(shared.value, ids, 64)).tolist() if ids[i] not in done and not done.add(ids[i])]
+                sets = pa.array([shingles[first[i] : first[i + 1]].view(np.int64) for i in new], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[new]), sets], ["set_id", "shingles"])
 
-    found = docs.select("text").mapInArrow(run, "set_id long, n long, signature binary, shingles array<long>")
+    found = docs.select("text").mapInArrow(run, "set_id long, shingles array<long>")
     return found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
@@ -215,13 +238,32 @@ def _group_candidates(groups: DataFrame) -> DataFrame:
     return groups.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long").distinct()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _maybe_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The (a, b) of ``pairs`` whose sizes and signatures allow enough overlap."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint64).reshape(batch.num_rows, -1) for c in ("a_bits", "b_bits"))
+                m, n = batch["a_n"].to_numpy(), batch["b_n"].to_numpy()
+                spare = np.minimum(m - np.bitwise_count(a).sum(axis=1), n - np.bitwise_count(b).sum(axis=1))
+                overlap = np.minimum(np.bitwise_count(a & b).sum(axis=1) + spare, np.minimum(m, n))
+                yield batch.select(["a", "b"]).filter(pa.array(overlap * (100 + SIMILAR) >= SIMILAR * (m + n)))
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("signature").alias(f"{side}_bits")), side)
+    return pairs.select("a", "b", "a_n", "b_n", "a_bits", "b_bits").mapInArrow(run, "a long, b long")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets are similar enough, by their exact overlap."""
+    pairs = saved(pairs, "candidate-pairs")
+    sets = saved(_full_sets(docs, pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")), "sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - both
-    return pairs.join(left, "a").join(right, "b").filter(both * 100 >= union * SIMILAR).select("a", "b")
+    return saved(pairs.join(left, "a").join(right, "b").filter(both * 100 >= union * SIMILAR).select("a", "b"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -235,14 +277,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     rows = saved(_prefixes(docs, common_shingles(docs.select("text"))), "prefixes")
 
-    tokens = rows.select(F.explode("prefix").alias("token"), "set_id")
-    shared = tokens.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).filter("first < last")
-    postings = saved(tokens.join(shared.drop("last"), "token").distinct(), "postings")
-    sets = saved(_full_sets(docs, postings.select("set_id").distinct()), "sets")
+    postings = saved(_shared_tokens(rows), "shared-tokens")
+    wanted = postings.select("set_id").distinct()
+    sets = rows.select("set_id", F.col("n_shingles").alias("n"), "signature").join(wanted, "set_id", "left_semi")
+    sets = saved(sets.dropDuplicates(["set_id"]), "signatures")
 
     partners = postings.filter("set_id > first").groupBy("set_id", "first").agg(F.count(F.lit(1)).alias("n"))
     likely = partners.groupBy(F.col("set_id").alias("a")).agg(F.max_by("first", F.struct("n", "first")).alias("b"))
-    links = saved(_similar(likely, sets), "likely-links")
+    links = _similar(_maybe_similar(likely, sets), docs)
     known = saved(connected_components(links), "likely-components")
 
     placed = postings.drop("first").join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -257,8 +299,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = placed.join(groups.select("token", blocks.alias("blocks")), "token").withColumn("own", own).withColumn("other", other)
     part = F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other"))
-    members = members.select(part.alias("part"), "set_id", "component").join(sets.select("set_id", "n", "signature"), "set_id")
-    more = _similar(_group_candidates(members), sets)
+    members = members.select(part.alias("part"), "set_id", "component").join(sets, "set_id")
+    more = _similar(_group_candidates(members), docs)
 
     linked = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
     found = rows.drop("prefix").join(linked, "set_id", "left")
