@@ -29,7 +29,8 @@ SIMILAR = 75  # per cent
 COMMON_SHINGLES = 1 << 17
 COMMON_DRAW = 16  # common shingles are counted in every 16th text
 COMMON_LEAST = 8
-SIGNATURE_BITS = 1024
+TREE_BITS = 1024
+BITS_PER_SHINGLE = 4  # at least, in the signature of one set
 FANOUT = 8
 GROUP_BLOCK = 2048
 TOKEN_BITS = 44  # kept of a shingle to find sets that share it; a chance match costs one more check
@@ -154,9 +155,24 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(SIGNATURE_BITS, dtype=np.uint8)
-    bits[shingles % np.uint64(SIGNATURE_BITS)] = 1
-    return np.packbits(bits).view(np.uint64)
+    """A bitmap of the shingles, with a power of two of bits that grows with their number."""
+    width = max(TREE_BITS, 1 << (len(shingles) * BITS_PER_SHINGLE).bit_length())
+    bits = np.zeros(width, dtype=np.uint8)
+    bits[(shingles % np.uint64(width)).astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
+
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """The signature that the set has in a smaller number of 64-bit words."""
+    return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
+
+
+def greatest_overlap(a: np.ndarray, b: np.ndarray, m: int, n: int) -> int:
+    """No set of ``m`` shingles with signature ``a`` shares more with one of ``n`` and ``b``."""
+    words = min(len(a), len(b))
+    a, b = folded(a, words), folded(b, words)
+    absent_a, absent_b = int(np.bitwise_count(a & ~b).sum()), int(np.bitwise_count(b & ~a).sum())
+    return min(m - absent_a, n - absent_b)
 
 
 def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.ndarray) -> np.ndarray:
@@ -211,7 +227,7 @@ def _group_candidates(groups: DataFrame) -> DataFrame:
     def pairs(table: pa.Table) -> list[np.ndarray]:
         part = table["part"].to_numpy()
         ids, sizes, components = (table[c].to_numpy() for c in ("set_id", "n", "component"))
-        bits = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint64).reshape(len(ids), -1)
+        bits = np.stack([folded(np.frombuffer(x, dtype=np.uint64), TREE_BITS // 64) for x in table["signature"].to_pylist()])
         edges = np.flatnonzero(np.diff(part)) + 1
         return [
             ids[a:b][tree_candidates(sizes[a:b], bits[a:b], components[a:b])] for a, b in zip([0, *edges], [*edges, len(part)]) if b - a > 1
@@ -243,12 +259,10 @@ def _maybe_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint64).reshape(batch.num_rows, -1) for c in ("a_bits", "b_bits"))
-                m, n = batch["a_n"].to_numpy(), batch["b_n"].to_numpy()
-                spare = np.minimum(m - np.bitwise_count(a).sum(axis=1), n - np.bitwise_count(b).sum(axis=1))
-                overlap = np.minimum(np.bitwise_count(a & b).sum(axis=1) + spare, np.minimum(m, n))
-                yield batch.select(["a", "b"]).filter(pa.array(overlap * (100 + SIMILAR) >= SIMILAR * (m + n)))
+            a, b = ([np.frombuffer(x, dtype=np.uint64) for x in batch[c].to_pylist()] for c in ("a_bits", "b_bits"))
+            m, n = batch["a_n"].to_pylist(), batch["b_n"].to_pylist()
+            enough = [greatest_overlap(*x) * (100 + SIMILAR) >= SIMILAR * (x[2] + x[3]) for x in zip(a, b, m, n)]
+            yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
 
     for side in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("n").alias(f"{side}_n"), F.col("signature").alias(f"{side}_bits")), side)
@@ -300,7 +314,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = placed.join(groups.select("token", blocks.alias("blocks")), "token").withColumn("own", own).withColumn("other", other)
     part = F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other"))
     members = members.select(part.alias("part"), "set_id", "component").join(sets, "set_id")
-    more = _similar(_group_candidates(members), docs)
+    more = _similar(_maybe_similar(_group_candidates(members), sets), docs)
 
     linked = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
     found = rows.drop("prefix").join(linked, "set_id", "left")
