@@ -4,7 +4,7 @@ Texts with the same shingles are one set. If two sets are similar enough, then t
 of each, in any fixed order, holds a shingle of the other, so only sets that share one there are compared. The order
 puts shingles of common passages last; it changes the work, never the result.
 
-First every set is checked against one likely partner, which joins most copies into components. Only
+First every set is checked against a few likely partners, which joins most copies into components. Only
 sets that share a shingle but lie in different components are left. Each such group becomes a signature tree: a
 node has the size range and the combined bitmap of its sets. A traversal of the
 tree against itself drops pairs of nodes whose greatest possible overlap is too small, or which lie in one
@@ -26,10 +26,10 @@ from quarry.session import saved, ship_package
 
 SHINGLE_WORDS = 5
 SIMILAR = 75  # per cent
-COMMON_SHINGLES = 1 << 17
-COMMON_DRAW = 16  # common shingles are counted in every 16th text
-COMMON_LEAST = 8
-TREE_BITS = 1024
+COMMON_SHINGLES = 1 << 18
+COMMON_DRAW = 4  # common shingles are counted in every fourth text
+COMMON_LEAST = 4
+LEAST_BITS = 1024
 BITS_PER_SHINGLE = 4  # at least, in the signature of one set
 FANOUT = 8
 GROUP_BLOCK = 2048
@@ -64,29 +64,33 @@ def _set_ids(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]] + np.diff(first).astype(np.uint64)).view(np.int64)
 
 
-def common_shingles(texts: DataFrame) -> np.ndarray:
-    """Shingles of passages that many texts share, at most ``COMMON_SHINGLES``; they only decide in which order sets are read."""
+def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles of passages that many texts share, at most ``COMMON_SHINGLES``, and their counts; they only decide in which order sets are read."""
     drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(COMMON_DRAW)) == 0)
     counted = counted_codes(drawn, lambda t: shingle_sets(t)[0].view(np.int64)).filter(F.col("n") >= COMMON_LEAST)
-    return np.sort(counted.orderBy(F.desc("n"), "code").limit(COMMON_SHINGLES).toArrow()["code"].to_numpy().view(np.uint64))
+    table = counted.orderBy(F.desc("n"), "code").limit(COMMON_SHINGLES).toArrow()
+    codes = table["code"].to_numpy().view(np.uint64)
+    order = np.argsort(codes)
+    return codes[order], table["n"].to_numpy()[order]
 
 
-def _prefixes(docs: DataFrame, common: np.ndarray) -> DataFrame:
+def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """(doc_id, text_key, set_id, n_shingles, signature, prefix) for every row; ``prefix`` is the first quarter of its set and one more."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = np.append(shared.value, np.uint64(2**64 - 1))
+        common, counts = np.append(shared.value[0], np.uint64(2**64 - 1)), np.append(shared.value[1], 0)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
                 shingles, first = shingle_sets(part["text"])
-                late = common[np.searchsorted(common, shingles)] == shingles
+                at = np.searchsorted(common, shingles)
+                late = np.where(common[at] == shingles, counts[at], 0)
                 prefixes = []
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
                     own, last = shingles[a:b], late[a:b]
                     size = (b - a) * (100 - SIMILAR) // 100 + (b > a)
-                    prefixes.append((np.concatenate([own[~last], own[last]]) if last.any() else own)[:size])
+                    prefixes.append((own[np.argsort(last, kind="stable")] if last.any() else own)[:size])
                 sizes = np.cumsum([0, *map(len, prefixes)])
                 tokens = np.concatenate([np.zeros(0, np.uint64), *prefixes]) >> np.uint64(64 - TOKEN_BITS)
                 bits = [signature(shingles[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
@@ -115,7 +119,7 @@ def _passes(bitmap: np.ndarray, numbers: np.ndarray, width: int) -> np.ndarray:
 
 
 def _shared_tokens(rows: DataFrame) -> DataFrame:
-    """(token, set_id, first): the prefix tokens that at least two sets share, with the smallest of these sets.
+    """(token, set_id): the prefix tokens that at least two sets share.
 
     Most tokens occur once. They are counted without their sets, and a filter keeps nearly all of them out of the second shuffle.
     """
@@ -132,8 +136,8 @@ def _shared_tokens(rows: DataFrame) -> DataFrame:
 
     found = rows.select("set_id", "prefix").mapInArrow(run, "token long, set_id long").distinct()
     found = saved(found, "tokens")
-    first = found.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).filter("first < last")
-    return found.join(first.drop("last"), "token")
+    several = found.groupBy("token").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).filter("first < last")
+    return found.join(several.select("token"), "token")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -156,7 +160,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """A bitmap of the shingles, with a power of two of bits that grows with their number."""
-    width = max(TREE_BITS, 1 << (len(shingles) * BITS_PER_SHINGLE).bit_length())
+    width = max(LEAST_BITS, 1 << (len(shingles) * BITS_PER_SHINGLE).bit_length())
     bits = np.zeros(width, dtype=np.uint8)
     bits[(shingles % np.uint64(width)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").view(np.uint64)
@@ -167,12 +171,12 @@ def folded(bits: np.ndarray, words: int) -> np.ndarray:
     return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
 
 
-def greatest_overlap(a: np.ndarray, b: np.ndarray, m: int, n: int) -> int:
-    """No set of ``m`` shingles with signature ``a`` shares more with one of ``n`` and ``b``."""
+def possibly_similar(a: np.ndarray, b: np.ndarray, m: int, n: int) -> bool:
+    """False if no two sets of ``m`` and ``n`` shingles with these signatures can be similar enough."""
     words = min(len(a), len(b))
     a, b = folded(a, words), folded(b, words)
     absent_a, absent_b = int(np.bitwise_count(a & ~b).sum()), int(np.bitwise_count(b & ~a).sum())
-    return min(m - absent_a, n - absent_b)
+    return min(m - absent_a, n - absent_b) * (100 + SIMILAR) >= SIMILAR * (m + n)
 
 
 def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.ndarray) -> np.ndarray:
@@ -227,11 +231,15 @@ def _group_candidates(groups: DataFrame) -> DataFrame:
     def pairs(table: pa.Table) -> list[np.ndarray]:
         part = table["part"].to_numpy()
         ids, sizes, components = (table[c].to_numpy() for c in ("set_id", "n", "component"))
-        bits = np.stack([folded(np.frombuffer(x, dtype=np.uint64), TREE_BITS // 64) for x in table["signature"].to_pylist()])
-        edges = np.flatnonzero(np.diff(part)) + 1
-        return [
-            ids[a:b][tree_candidates(sizes[a:b], bits[a:b], components[a:b])] for a, b in zip([0, *edges], [*edges, len(part)]) if b - a > 1
-        ]
+        bits = [np.frombuffer(x, dtype=np.uint64) for x in table["signature"].to_pylist()]
+        edges, found = np.flatnonzero(np.diff(part)) + 1, []
+        for a, b in zip([0, *edges], [*edges, len(part)]):
+            if b - a > 1:
+                words = min(map(len, bits[a:b]))
+                pairs = tree_candidates(sizes[a:b], np.stack([folded(x, words) for x in bits[a:b]]), components[a:b]) + a
+                enough = [possibly_similar(bits[i], bits[j], sizes[i], sizes[j]) for i, j in pairs.tolist()]
+                found.append(ids[pairs[np.array(enough, dtype=bool)]])
+        return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -254,6 +262,17 @@ def _group_candidates(groups: DataFrame) -> DataFrame:
     return groups.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long").distinct()
 
 
+def _likely_partners(postings: DataFrame) -> DataFrame:
+    """(a, b): a few partners for every set. Each token names four of its sets; a set takes those that most of its tokens name."""
+    mixed = F.xxhash64("set_id")
+    named = [F.min("set_id"), F.max("set_id"), F.min_by("set_id", mixed), F.max_by("set_id", mixed)]
+    leaders = postings.groupBy("token").agg(F.array(*named).alias("leaders"))
+    counted = postings.join(leaders, "token").select("set_id", F.posexplode("leaders").alias("kind", "leader")).filter("set_id <> leader")
+    counted = counted.groupBy("set_id", "kind", "leader").agg(F.count(F.lit(1)).alias("n"))
+    best = counted.groupBy("set_id", "kind").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
+    return best.select(F.greatest("set_id", "leader").alias("a"), F.least("set_id", "leader").alias("b")).distinct()
+
+
 def _maybe_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose sizes and signatures allow enough overlap."""
 
@@ -261,7 +280,7 @@ def _maybe_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in batches:
             a, b = ([np.frombuffer(x, dtype=np.uint64) for x in batch[c].to_pylist()] for c in ("a_bits", "b_bits"))
             m, n = batch["a_n"].to_pylist(), batch["b_n"].to_pylist()
-            enough = [greatest_overlap(*x) * (100 + SIMILAR) >= SIMILAR * (x[2] + x[3]) for x in zip(a, b, m, n)]
+            enough = [possibly_similar(*x) for x in zip(a, b, m, n)]
             yield batch.select(["a", "b"]).filter(pa.array(enough, pa.bool_()))
 
     for side in ("a", "b"):
@@ -296,12 +315,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = rows.select("set_id", F.col("n_shingles").alias("n"), "signature").join(wanted, "set_id", "left_semi")
     sets = saved(sets.dropDuplicates(["set_id"]), "signatures")
 
-    partners = postings.filter("set_id > first").groupBy("set_id", "first").agg(F.count(F.lit(1)).alias("n"))
-    likely = partners.groupBy(F.col("set_id").alias("a")).agg(F.max_by("first", F.struct("n", "first")).alias("b"))
-    links = _similar(_maybe_similar(likely, sets), docs)
+    links = _similar(_maybe_similar(_likely_partners(postings), sets), docs)
     known = saved(connected_components(links), "likely-components")
 
-    placed = postings.drop("first").join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = postings.join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = saved(placed.withColumn("component", F.coalesce("component", "set_id")), "placed")
     low, high = F.pmod("set_id", F.lit(1 << 31)), F.pmod(F.xxhash64("set_id"), F.lit(1 << 31))
     mixed = placed.groupBy("token").agg(
@@ -314,7 +331,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = placed.join(groups.select("token", blocks.alias("blocks")), "token").withColumn("own", own).withColumn("other", other)
     part = F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other"))
     members = members.select(part.alias("part"), "set_id", "component").join(sets, "set_id")
-    more = _similar(_maybe_similar(_group_candidates(members), sets), docs)
+    more = _similar(_group_candidates(members), docs)
 
     linked = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
     found = rows.drop("prefix").join(linked, "set_id", "left")
