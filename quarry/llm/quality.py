@@ -8,6 +8,8 @@ when most of its words lie in passages that it repeats.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,13 +23,13 @@ MIN_TEXT_LEFT = 0.5
 MAX_SYMBOLS_PER_WORD = 0.5
 MAX_SHOUTS_PER_WORD = 0.5
 # Between two cells of a navigation bar or table.
-NAVIGATION_MARKS = "[|»›·•]"
+NAVIGATION_MARKS = "|»›·•"
 MIN_NAVIGATION_MARKS = 3
 # Stock phrases of web pages, for short lines.
-BOILERPLATE = (
-    r"(?i)\b(all rights reserved|cookie policy|cookies to|privacy policy|terms of (use|service)|subscribe to our|"
-    r"sign up for our|click here|enable javascript|share (this|on)|follow us|skip to (main )?content|back to top)\b"
-)
+BOILERPLATE = [
+    "all rights reserved", "cookie policy", "uses cookies", "privacy policy", "terms of use", "terms of service", "subscribe to our",
+    "sign up for our", "click here", "enable javascript", "share this", "follow us on", "skip to content", "skip to main content", "back to top",
+]
 BOILERPLATE_WORDS = 25
 
 
@@ -40,20 +42,30 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(text, SPACES), lambda w: w != "")
 
 
+def _marks(line: Column, marks: str) -> Column:
+    """Number of characters in ``line`` that are one of ``marks``, by plain replacement, which is quicker than a pattern on short lines."""
+    rest = line
+    for mark in marks:
+        rest = F.replace(rest, F.lit(mark), F.lit(""))
+    return F.length(line) - F.length(rest)
+
+
 def line_fails(line: Column) -> Column:
     """True for a line that is markup noise, navigation or boilerplate rather than prose."""
-    n_words = F.size(F.split(F.trim(line), SPACES))
+    n_words = _marks(line, " ") + 1
+    lowered = F.lower(line)
+    stock = reduce(lambda found, phrase: found | F.contains(lowered, F.lit(phrase)), BOILERPLATE, F.lit(False))
     return (
-        (_count(line, "#*$%&<>") > n_words * MAX_SYMBOLS_PER_WORD)
-        | (_count(line, "!") > n_words * MAX_SHOUTS_PER_WORD)
-        | (F.length(F.regexp_replace(line, "[^" + NAVIGATION_MARKS[1:-1] + "]+", "")) >= MIN_NAVIGATION_MARKS)
-        | ((n_words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE))
+        (_marks(line, "#*$%&<>") > n_words * MAX_SYMBOLS_PER_WORD)
+        | (_marks(line, "!") > n_words * MAX_SHOUTS_PER_WORD)
+        | (_marks(line, NAVIGATION_MARKS) >= MIN_NAVIGATION_MARKS)
+        | ((n_words <= BOILERPLATE_WORDS) & stock)
     )
 
 
 def _repeated_words(words: Column, triples: Column) -> Column:
     """Words in 3-word windows that occur twice or more: sort windows by hash, keep equal neighbours, join their spans."""
-    starts = F.array_sort(
+    starts = F.sort_array(
         F.transform(
             F.filter(
                 triples,
@@ -84,18 +96,16 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     words, lines, triples = F.col("_q.words"), F.col("_q.lines"), F.col("_triples")
     n_words = F.size(words)
     windows = F.when(n_words >= 3, F.sequence(F.lit(0), n_words - 3)).otherwise(F.array().cast("array<int>"))
-    hashed = F.array_sort(
-        F.transform(
-            windows,
-            lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")),
-        )
-    )
-    with_words = F.filter(lines, lambda line: F.length(F.regexp_replace(line, SPACES, "")) > 0)
+    hashes = F.transform(windows, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
+    placed = F.sort_array(F.transform("_hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+    all_differ = F.size(F.array_distinct("_hashes")) == F.size("_hashes")
+    with_words = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     good = F.filter(lines, lambda line: ~line_fails(line))
     measured = (
         docs.drop("quality")
         .withColumn("_q", F.struct(_words(text).alias("words"), F.split(text, "\n").alias("lines")))
-        .withColumn("_triples", hashed)
+        .withColumn("_hashes", hashes)
+        .withColumn("_triples", F.when(~all_differ, placed).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>")))
         .withColumn("_full", with_words)
         .withColumn("_cleaned", F.array_join(good, "\n"))
     )
@@ -115,7 +125,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     return (
         measured.withColumn("_base", base)
         .withColumn("quality", F.explode(F.array(b.withField("base_failed", failed).withField("kept", ~failed & left))))
-        .drop("_q", "_triples", "_full", "_cleaned", "_base")
+        .drop("_q", "_hashes", "_triples", "_full", "_cleaned", "_base")
     )
 
 
