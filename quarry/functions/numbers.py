@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign followed by ASCII digits and nothing else.
-INT_TEXT = r"\A[+-]?[0-9]+\z"
 _INT_GROUP = r"\A([+-]?[0-9]+)\z"
 _SPACED_INT_GROUP = r"\A *([+-]?[0-9]+) *\z"
 
@@ -26,11 +24,6 @@ def strict_long(text: Column) -> Column:
     return F.regexp_extract(text, _INT_GROUP, 1).try_cast("long")
 
 
-def strict_bigint_text(text: Column) -> Column:
-    """Alias of :func:`strict_long` used where cell values are read back as numbers."""
-    return strict_long(text)
-
-
 def trimmed_int(text: Column) -> Column:
     """INT from a field with surrounding spaces removed; NULL unless sign + digits in 32-bit range.
 

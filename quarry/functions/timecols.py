@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
-# Largest epoch millisecond value accepted as an event time (9999-12-31 23:59:59.999 UTC).
-MAX_EVENT_MS = 253_402_300_799_999
+# The last epoch millisecond that a TIMESTAMP, which counts microseconds in 64 bits, can hold.
+LAST_TIMESTAMP_MS = 9_223_372_036_854_775
 
 
 def epoch_ms_from_digits(text: Column) -> Column:
     """Epoch milliseconds from a field of ASCII digits only; NULL for anything else."""
     ms = F.regexp_extract(text, r"\A([0-9]+)\z", 1).try_cast("long")
-    return F.when(ms <= F.lit(MAX_EVENT_MS), ms)
+    return F.when(ms <= F.lit(LAST_TIMESTAMP_MS), ms)
 
 
 def utc_hour_from_ms(ms: Column) -> Column:

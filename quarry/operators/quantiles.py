@@ -2,8 +2,8 @@
 
 The k-th smallest distinct value is found by narrowing: a fixed number of
 equal-width buckets is counted (a bounded histogram reaches the driver), the
-bucket holding rank k is kept, and the search repeats inside it until few
-enough candidates remain to sort them directly. Each pass is one aggregate
+bucket holding rank k is kept, and the search repeats inside it until the
+range is no wider than the number of buckets. Each pass is one aggregate
 over the data, and a 64-bit range needs only a handful of passes.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1024
-DIRECT = 100_000
 
 
 def kth_smallest(values: DataFrame, col: str, k: int) -> int | None:
@@ -23,7 +22,7 @@ def kth_smallest(values: DataFrame, col: str, k: int) -> int | None:
         return None
     while True:
         window = values.filter((F.col(col) >= lo) & (F.col(col) <= hi))
-        if n <= DIRECT or hi - lo < BUCKETS:
+        if hi - lo < BUCKETS:
             row = window.orderBy(col).offset(k - 1).limit(1).first()
             return row[0]
         width = (hi - lo) // BUCKETS + 1

@@ -42,13 +42,12 @@ def reduce_ratings(ratings: DataFrame, *keys: str, nullable: tuple[str, ...] = (
     )
 
 
-def sum_reduced(df: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
-    """Re-aggregate reduced rows by new keys, optionally multiplying by a row multiplicity."""
-    w = F.col(weight) if weight else F.lit(1)
+def sum_reduced(df: DataFrame, *keys: str) -> DataFrame:
+    """Re-aggregate reduced rows by new keys."""
     return df.groupBy(*keys).agg(
-        F.sum(F.col("rows") * w).alias("total"),
-        F.sum(F.col("rated") * w).alias("rated"),
-        F.sum(F.col("rate_sum") * w).alias("rate_sum"),
+        F.sum("rows").alias("total"),
+        F.sum("rated").alias("rated"),
+        F.sum("rate_sum").alias("rate_sum"),
     )
 
 

@@ -102,6 +102,13 @@ def phone_totals(log: DataFrame) -> DataFrame:
     return sums.select("phone", "up", "down", (F.col("up") + F.col("down")).alias("total"))
 
 
+def wrapped_phone_totals(log: DataFrame) -> DataFrame:
+    """Per-phone sums in signed 32-bit arithmetic. Every value is wrapped before it is added, so no sum overflows 64 bits."""
+    valid = classify(log).filter(F.col("status") == "valid")
+    sums = valid.groupBy("phone").agg(F.sum(wrap_int32(F.col("up"))).alias("up"), F.sum(wrap_int32(F.col("down"))).alias("down"))
+    return wrap_totals(sums)
+
+
 def wrap_totals(totals: DataFrame) -> DataFrame:
     """The per-phone totals with every sum wrapped to signed 32 bits (total wraps up + down)."""
     up32, down32 = wrap_int32(F.col("up")), wrap_int32(F.col("down"))

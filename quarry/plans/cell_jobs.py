@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import strict_bigint_text
+from quarry.functions.numbers import strict_long
 from quarry.operators import cells as C
 from quarry.operators.quantiles import lower_median
 from quarry.plans.cell_store import CellStore
@@ -68,7 +68,7 @@ def cell_get_student_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def student_scores_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = _accepted(spark, tables_dir).filter(F.col("table_name") == STUDENTS)
     columns = {q: (f, q) for q, f in STUDENT_FAMILIES.items()}
-    view = C.pivot_columns(C.current_cells(accepted), STUDENTS, columns, parse=strict_bigint_text)
+    view = C.pivot_columns(C.current_cells(accepted), STUDENTS, columns, parse=strict_long)
     return view.select(F.col("row_key").alias("name"), *columns)
 
 

@@ -86,7 +86,13 @@ class CellStore:
         return self.spark.table(self.ident(table_name)).withColumn("table_name", F.lit(table_name))
 
     def append(self, table_name: str, changes: DataFrame) -> None:
-        """Append changes (seq, batch_id, row_key, family, qualifier, value, op) not yet in the log."""
+        """Append changes (seq, batch_id, row_key, family, qualifier, value, op) not yet in the log.
+
+        Fails before writing anything if a change names a family that the table does not declare.
+        """
+        undeclared = changes.filter(~F.coalesce(F.col("family").isin(self.families(table_name)), F.lit(False))).select("family").first()
+        if undeclared:
+            raise ValueError(f"{table_name} has no family {undeclared[0]!r}")
         fresh = changes.join(self.spark.table(self.ident(table_name)).select("seq"), "seq", "left_anti")
         fresh.select(*LOG_ORDER).write.insertInto(self.ident(table_name))
 

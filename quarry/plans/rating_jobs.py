@@ -229,27 +229,18 @@ def approx_user_activity_quantiles(spark: SparkSession, tables_dir: str, accurac
 LATEST_SCHEMA = "userid int, movieid int, rate int, times int, line_id long"
 
 
-def upsert_rating_file(table: VersionedTable, tag: str, ratings: DataFrame) -> bool:
-    """Merge one file's ratings into the (userid, movieid) table; False if already merged.
+def upsert_ratings(table: VersionedTable, tag: str, ratings: DataFrame) -> None:
+    """Merge ratings into the (userid, movieid) table.
 
-    The newest-wins rule is a maximum, so merges commute and re-applying a file
-    changes nothing.
+    The newest-wins rule is a maximum, so ratings can come in any order and any number of times.
     """
-    if table.committed(tag):
-        return False
-    merged = R.latest_per_pair(
-        table.current().unionByName(ratings.select("userid", "movieid", "rate", "times", "line_id"))
-    )
-    table.commit(tag, merged)
-    return True
+    table.commit(tag, R.latest_per_pair(table.current().unionByName(ratings.select("userid", "movieid", "rate", "times", "line_id"))))
 
 
 def latest_rating_table(spark: SparkSession, rating_lines: DataFrame, state_dir: str) -> DataFrame:
-    """Apply each rating file in name order as an upsert and return the resulting table."""
+    """Merge all given rating lines, from however many files, in one pass and return the resulting table."""
     table = VersionedTable(spark, state_dir, LATEST_SCHEMA)
-    files = [r[0] for r in rating_lines.select("file").distinct().orderBy("file").collect()]
-    for name in files:
-        upsert_rating_file(table, name, parse_ratings(rating_lines.filter(F.col("file") == name)))
+    upsert_ratings(table, f"merge-{len(table.commits())}", parse_ratings(rating_lines))
     return table.current()
 
 

@@ -7,10 +7,12 @@ folder inside the shared work folder and return what they read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.timecols import utc_day_from_timestamp
+from quarry.functions.timecols import MS_PER_DAY, utc_day_from_timestamp
 from quarry.operators import traffic as T
 from quarry.operators.sessions import gap_sessions
 from quarry.plans.versioned import VersionedTable, read_extras
@@ -42,9 +44,7 @@ def write_traffic_report(log: DataFrame, out_dir: str, rejects_dir: str | None =
     given. The output folder must not exist. Part files are range partitions of
     the phone order, so reading them in name order yields the sorted report.
     """
-    totals = T.phone_totals(log)
-    if wrap32:
-        totals = T.wrap_totals(totals)
+    totals = T.wrapped_phone_totals(log) if wrap32 else T.phone_totals(log)
     write_tab_separated(totals.orderBy("phone"), out_dir)
     if rejects_dir is not None:
         T.rejects(log).write.mode("errorifexists").parquet(rejects_dir)
@@ -52,7 +52,7 @@ def write_traffic_report(log: DataFrame, out_dir: str, rejects_dir: str | None =
 
 def read_traffic_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Read a written report back as typed rows in phone order."""
-    parts = spark.read.text(out_dir).select(F.split("value", "\t", -1).alias("f"))
+    parts = spark.read.option("lineSep", "\n").text(out_dir).select(F.split("value", "\t", -1).alias("f"))
     return parts.select(
         F.col("f")[0].alias("phone"),
         F.col("f")[1].cast("long").alias("up"),
@@ -137,7 +137,7 @@ DAILY_SCHEMA = "phone string, day date, lines long, up long, down long, total lo
 
 
 def merge_delivery(table: VersionedTable, tag: str, delivery: DataFrame) -> bool:
-    """Merge one delivery's lines into the (phone, day) table; False if it was merged before.
+    """Merge one delivery's lines into the (phone, day) table; False if it brings no new lines.
 
     ``delivery`` holds raw log rows (line_id, line). Line ids merged by any
     earlier delivery are removed with an anti-join before the sums, so a line
@@ -145,13 +145,13 @@ def merge_delivery(table: VersionedTable, tag: str, delivery: DataFrame) -> bool
     written once, as the commit's side folder, and both the sums and later
     deliveries' id checks read that folder.
     """
-    if table.committed(tag):
-        return False
     spark = delivery.sparkSession
     seen = read_extras(spark, table, "line_id long")
     consumed = table.new_folder("extra")
     T.unique_valid_lines(delivery, event_time=True).join(seen, "line_id", "left_anti").write.parquet(consumed)
     fresh = spark.read.parquet(consumed)
+    if fresh.isEmpty():
+        return False
     delta = T.daily_phone_totals(fresh)
     merged = (
         table.current()
@@ -164,13 +164,20 @@ def merge_delivery(table: VersionedTable, tag: str, delivery: DataFrame) -> bool
     return True
 
 
+def _received_on(day: date) -> Column:
+    """Rows received on a UTC day, as a range of plain times that the scan can use to skip files."""
+    start = (day - date(1970, 1, 1)).days * MS_PER_DAY
+    received = F.col("received_at")
+    return (received >= F.timestamp_millis(F.lit(start))) & (received < F.timestamp_millis(F.lit(start + MS_PER_DAY)))
+
+
 def apply_deliveries(spark: SparkSession, log: DataFrame, state_dir: str) -> DataFrame:
     """Merge the log's deliveries (UTC date of received_at) in date order; resumes after a stop."""
     table = VersionedTable(spark, state_dir, DAILY_SCHEMA)
     with_day = log.withColumn("_delivery", utc_day_from_timestamp(F.col("received_at")))
     days = [r[0] for r in with_day.select("_delivery").distinct().orderBy("_delivery").collect()]
     for day in days:
-        merge_delivery(table, day.isoformat(), with_day.filter(F.col("_delivery") == F.lit(day)))
+        merge_delivery(table, day.isoformat(), log.filter(_received_on(day)))
     return table.current()
 
 

@@ -15,7 +15,7 @@ classified AS (
     SELECT *,
            CASE WHEN regexp_full_match(f[9], '[+-]?[0-9]+') THEN TRY_CAST(f[9] AS BIGINT) END AS up,
            CASE WHEN regexp_full_match(f[10], '[+-]?[0-9]+') THEN TRY_CAST(f[10] AS BIGINT) END AS down,
-           CASE WHEN regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) <= 253402300799999
+           CASE WHEN regexp_full_match(f[1], '[0-9]+') AND TRY_CAST(f[1] AS BIGINT) <= 9223372036854775
                 THEN TRY_CAST(f[1] AS BIGINT) END AS event_ms
     FROM parsed
 ),

@@ -2,8 +2,8 @@
 
 Each merge writes a complete new snapshot folder and then a one-row commit
 record naming it. Readers follow the newest commit, so a merge that dies
-half-way leaves only an orphan folder and the table is unchanged; a merge whose
-tag already has a commit is skipped, which makes re-running safe. Snapshots
+half-way leaves only an orphan folder and the table is unchanged; callers make merges repeatable,
+so re-running one changes nothing. Snapshots
 are written, never overwritten, and reading them back cuts the lineage of the
 previous merge.
 """
@@ -14,7 +14,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -37,7 +36,9 @@ class VersionedTable:
     def _read_commits(self) -> list[dict]:
         try:
             rows = self.spark.read.option("recursiveFileLookup", "true").json(f"{self.root}/_commits").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         found = [r.asDict() for r in rows if r["data"] is not None]
         return sorted(found, key=lambda r: r["number"])
@@ -84,7 +85,3 @@ def read_extras(spark: SparkSession, table: VersionedTable, schema: str) -> Data
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
-
-
-def with_total(df: DataFrame) -> DataFrame:
-    return df.withColumn("total", F.col("up") + F.col("down"))

@@ -5,7 +5,6 @@ from quarry.sources.delimited import (
     USER_FIELDS,
     MOVIE_FIELDS,
     RATING_FIELDS,
-    dat_fields,
     parse_users,
     parse_movies,
     parse_ratings,
@@ -19,7 +18,6 @@ __all__ = [
     "USER_FIELDS",
     "MOVIE_FIELDS",
     "RATING_FIELDS",
-    "dat_fields",
     "parse_users",
     "parse_movies",
     "parse_ratings",

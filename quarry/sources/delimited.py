@@ -22,11 +22,6 @@ RATING_FIELDS = [("userid", "int"), ("movieid", "int"), ("rate", "int"), ("times
 NULL_TOKEN = "\\N"
 
 
-def dat_fields(text: Column) -> Column:
-    """Split one line at every '::' after dropping a single trailing CR (an array of fields)."""
-    return F.split(_strip_cr(text), "::", -1)
-
-
 def _strip_cr(text: Column) -> Column:
     return F.regexp_replace(text, "\r\\z", "")
 
@@ -107,12 +102,11 @@ def dat_rejects(lines: DataFrame, table_name: str, layout, text: Column | None =
     )
 
 
-def read_dat_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+def read_dat_lines(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
     """Read a '::' text file or folder as (line_id, line) rows ready for the parsers.
 
-    Spark's text source keeps each line's raw bytes, so casting to binary and
-    decoding with ``encoding`` recovers Latin-1 text exactly. ``line_id`` is
-    unique and increases with the position inside each file.
+    ``as_bytes`` keeps each line's bytes as they are, which the movie parser needs: it decodes
+    ISO-8859-1 itself. ``line_id`` is unique and increases with the position inside each file.
     """
-    text = spark.read.text(path).select(F.decode(F.col("value").cast("binary"), encoding).alias("line"))
-    return text.select(F.monotonically_increasing_id().alias("line_id"), "line")
+    line = F.col("value").cast("binary") if as_bytes else F.col("value")
+    return spark.read.option("lineSep", "\n").text(path).select(F.monotonically_increasing_id().alias("line_id"), line.alias("line"))

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 NULL_TEXT = "\\N"
 
 
-def write_tab_separated(rows: DataFrame, path: str, single_file: bool = False) -> None:
+def write_tab_separated(rows: DataFrame, path: str) -> None:
     """Write ``rows`` as tab-separated text lines to a new folder.
 
     Fails if ``path`` exists. Row order is kept: a globally sorted DataFrame is
     written as range partitions whose part files, read in name order, are in
     that same order. NULLs are written as ``\\N`` because ``concat_ws`` would
-    silently skip them. ``single_file`` funnels the output through one task and
-    is meant for small results only.
+    silently skip them.
     """
     fields = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)) for c in rows.columns]
     text = rows.select(F.concat_ws("\t", *fields).alias("value"))
-    if single_file:
-        text = text.coalesce(1)
     text.write.mode("errorifexists").text(path)

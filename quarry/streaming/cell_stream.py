@@ -93,8 +93,8 @@ def run_cell_stream(
     return CellStreamState(spark, state_dir, tables)
 
 
-def flush(state: CellStreamState, tag: str = "end-of-input") -> DataFrame:
-    """Decide the held-back batch once no more input will come; returns the current cells."""
+def flush(state: CellStreamState) -> DataFrame:
+    """Decide the held-back batch once no more input will come; returns the current cells. More input and another flush may follow."""
     empty = state.spark.createDataFrame([], CHANGE_SCHEMA)
-    state.step(empty, tag, final=True)
+    state.step(empty, f"flush-{len(state.table.commits())}", final=True)
     return state.current_cells()

@@ -50,11 +50,11 @@ def run_phone_totals(spark: SparkSession, landing_dir: str, state_dir: str, file
 
 
 def run_hourly_windows(
-    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1, delay: str = "2 hours"
+    spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 1, delay: str = "2 hours 1 millisecond"
 ) -> DataFrame:
     """Per-phone one-hour event-time windows with a watermark ``delay`` behind the newest event.
 
-    Lines older than the watermark are dropped; a window's row is final once
+    Lines older than the watermark are dropped, so a line exactly two hours behind still counts; a window's row is final once
     the watermark passes its end, after which its state is released. Copies
     of a line are removed within the watermark.
     """

@@ -99,16 +99,15 @@ def test_bad_batch_changes_nothing(spark, scratch):
 
 def test_student_records_scan(spark, scratch):
     s = store(spark, scratch)
-    # made-up student records; the last name is an invented non-ASCII row
-    rows = [("Tom", 20210000000001, 1, 75, 82), ("Jerry", 20210000000002, 1, 85, 67), ("Jack", 20210000000003, 2, 80, 80),
-            ("Rose", 20210000000004, 2, 60, 61), ("學生", 20210000000005, 1, 70, 90), ("Tom", 20210000000006, None, 10, None)]
+    # records made up for this test: a name that comes twice, missing scores, and names outside ASCII
+    rows = [("noor", 901, 4, 51, 52), ("Çelik", 902, None, 0, 100), ("ada b.", 903, 5, None, 33), ("noor", 904, None, 17, None), ("學生", 905, 4, 99, 1)]
     records = spark.createDataFrame(rows, "name string, student_id long, class long, understanding long, programming long")
     load_records(s, records)
     scan = [tuple(r) for r in C.scan(C.current_cells(s.log(STUDENTS).select(*C.CHANGE_COLS)), STUDENTS).collect()]
-    assert [r[0] for r in scan[::4]] == ["Jack", "Jerry", "Rose", "Tom", "學生"]
-    assert [(r[1], r[2]) for r in scan[:4]] == [("info", "class"), ("info", "student_id"), ("score", "programming"), ("score", "understanding")]
-    tom = {r[2]: r[3] for r in scan if r[0] == "Tom"}
-    assert tom == {"class": "1", "student_id": "20210000000006", "understanding": "10", "programming": "82"}
+    assert list(dict.fromkeys(r[0] for r in scan)) == ["ada b.", "noor", "Çelik", "學生"]
+    assert [(r[1], r[2]) for r in scan if r[0] == "noor"] == [("info", "class"), ("info", "student_id"), ("score", "programming"), ("score", "understanding")]
+    noor = {r[2]: r[3] for r in scan if r[0] == "noor"}
+    assert noor == {"class": "4", "student_id": "904", "understanding": "17", "programming": "52"}
     load_records(s, records)
     again = [tuple(r) for r in C.scan(C.current_cells(s.log(STUDENTS).select(*C.CHANGE_COLS)), STUDENTS).collect()]
     assert again == scan

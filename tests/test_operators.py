@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 
 def test_kth_smallest_by_narrowing(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "DIRECT", 16)
     monkeypatch.setattr(quantiles, "BUCKETS", 4)
     rng = random.Random(7)
     values = sorted(set(rng.randrange(-10**12, 10**12) for _ in range(500)))

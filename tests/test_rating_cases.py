@@ -72,7 +72,7 @@ def test_latin1_file_round_trip(spark, scratch):
     path = f"{scratch}/movies.dat"
     with open(path, "wb") as f:
         f.write(("\n".join(MOVIES) + "\n").encode("latin-1"))
-    movies = parse_movies(read_dat_lines(spark, path, "ISO-8859-1").selectExpr("line_id", "encode(line, 'ISO-8859-1') AS line"))
+    movies = parse_movies(read_dat_lines(spark, path, as_bytes=True))
     names = sorted(r["moviename"] for r in movies.collect())
     assert "Café: Part 2 (1978)" in names and '"Unrated" Tale, The (2000)' in names
 
