@@ -8,7 +8,8 @@ First every set is checked against a few likely partners, which joins most copie
 sets that share a shingle but lie in different components are left. Each such group becomes a signature tree: a
 node has the size range and the combined bitmap of its sets. A traversal of the
 tree against itself drops pairs of nodes whose greatest possible overlap is too small, or which lie in one
-component. The pairs left are checked exactly.
+component. It is done twice. The first time, only the likeliest pair of every two components is checked, since one link
+joins them however many members they have. The second time, all pairs between the components still apart are.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(doc_id, text_key, set_id, n_shingles, signature, prefix) for every row; ``prefix`` is the first quarter of its set and one more."""
+    """(doc_id, text_key, set_id, n_shingles, prefix) for every row; ``prefix`` is the first quarter of its set and one more."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,14 +94,13 @@ def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
                     prefixes.append((own[np.argsort(last, kind="stable")] if last.any() else own)[:size])
                 sizes = np.cumsum([0, *map(len, prefixes)])
                 tokens = np.concatenate([np.zeros(0, np.uint64), *prefixes]) >> np.uint64(64 - TOKEN_BITS)
-                bits = [signature(shingles[a:b]).tobytes() for a, b in zip(first[:-1], first[1:])]
                 columns = [
-                    part["doc_id"], part["text_key"], pa.array(_set_ids(shingles, first)), pa.array(np.diff(first)), pa.array(bits, pa.binary()),
+                    part["doc_id"], part["text_key"], pa.array(_set_ids(shingles, first)), pa.array(np.diff(first)),
                     pa.ListArray.from_arrays(pa.array(sizes.astype(np.int32)), pa.array(tokens.view(np.int64))),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "set_id", "n_shingles", "signature", "prefix"])
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "set_id", "n_shingles", "prefix"])
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, set_id long, n_shingles long, signature binary, prefix array<long>")
+    return docs.mapInArrow(run, "doc_id long, text_key long, set_id long, n_shingles long, prefix array<long>")
 
 
 def _bitmap(numbers: DataFrame, width: int) -> np.ndarray:
@@ -141,7 +141,7 @@ def _shared_tokens(rows: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the ``wanted`` sets; copies in one task are written once."""
+    """(set_id, n, signature, shingles) of the ``wanted`` sets; copies in one task are written once."""
     shared = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted, 64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,10 +151,14 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 shingles, first = shingle_sets(batch["text"].slice(at, ROWS_AT_ONCE))
                 ids = _set_ids(shingles, first)
                 new = [i for i in np.flatnonzero(_passes(shared.value, ids, 64)).tolist() if ids[i] not in done and not done.add(ids[i])]
-                sets = pa.array([shingles[first[i] : first[i + 1]].view(np.int64) for i in new], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[new]), sets], ["set_id", "shingles"])
+                sets = [shingles[first[i] : first[i + 1]] for i in new]
+                columns = [
+                    pa.array(ids[new]), pa.array(np.diff(first)[new]), pa.array([signature(s).tobytes() for s in sets], pa.binary()),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "signature", "shingles"])
 
-    found = docs.select("text").mapInArrow(run, "set_id long, shingles array<long>")
+    found = docs.select("text").mapInArrow(run, "set_id long, n long, signature binary, shingles array<long>")
     return found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
 
 
@@ -179,9 +183,10 @@ def possibly_similar(a: np.ndarray, b: np.ndarray, m: int, n: int) -> bool:
     return min(m - absent_a, n - absent_b) * (100 + SIMILAR) >= SIMILAR * (m + n)
 
 
-def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.ndarray) -> np.ndarray:
+def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.ndarray, likeliest: bool = False) -> np.ndarray:
     """Pairs (rows of a 2-column array) from different components whose sets may be similar enough.
 
+    With ``likeliest``, only the pair with the greatest possible similarity of every two components.
     Level 0 holds the sets, ordered by component and size; a node of the next level combines ``FANOUT`` neighbours.
     """
     order = np.lexsort((sizes, components))
@@ -196,11 +201,22 @@ def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.nd
         bits, spare = np.bitwise_or.reduceat(bits, at, axis=0), np.maximum.reduceat(spare, at)
         levels.append((low, high, bits, spare, np.minimum.reduceat(first, at), np.maximum.reduceat(last, at)))
 
-    def possible(pairs: np.ndarray, level: int) -> np.ndarray:
-        low, high, bits, spare, first, last = levels[level]
+    def overlaps(pairs: np.ndarray, level: int) -> np.ndarray:
+        _, high, bits, spare, _, _ = levels[level]
         a, b = pairs.T
         overlap = np.bitwise_count(bits[a] & bits[b]).sum(axis=1) + np.minimum(spare[a], spare[b])
-        overlap = np.minimum(overlap, np.minimum(high[a], high[b]))
+        return np.minimum(overlap, np.minimum(high[a], high[b]))
+
+    def best(pairs: np.ndarray) -> np.ndarray:
+        a, b = pairs.T  # sets are ordered by component, so a's is the smaller one
+        ranked = np.lexsort((-overlaps(pairs, 0) / (sizes[order[a]] + sizes[order[b]]), group[b], group[a]))
+        ends = np.stack([group[a], group[b]], axis=1)[ranked]
+        return pairs[ranked[np.append(True, (ends[1:] != ends[:-1]).any(axis=1))[: len(pairs)]]]
+
+    def possible(pairs: np.ndarray, level: int) -> np.ndarray:
+        low, _, _, _, first, last = levels[level]
+        a, b = pairs.T
+        overlap = overlaps(pairs, level)
         enough = overlap * (100 + SIMILAR) >= SIMILAR * (low[a] + low[b])
         return pairs[enough & ~((first[a] == last[a]) & (first[b] == last[b]) & (first[a] == first[b]))]
 
@@ -214,7 +230,8 @@ def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.nd
             continue
         pairs = possible(pairs, level)
         if level == 0:
-            found.append(pairs[pairs[:, 0] < pairs[:, 1]])
+            pairs = pairs[pairs[:, 0] < pairs[:, 1]]
+            found.append(best(pairs) if likeliest else pairs)
         elif len(pairs):
             child = np.arange(FANOUT)
             a = (pairs[:, 0, None, None] * FANOUT + child[:, None]) + 0 * child
@@ -222,11 +239,12 @@ def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.nd
             below = np.stack([a.ravel(), b.ravel()], axis=1)
             count = len(levels[level - 1][0])
             waiting.append((level - 1, below[(below[:, 0] <= below[:, 1]) & (below[:, 1] < count)]))
-    return order[np.concatenate([np.zeros((0, 2), np.int64), *found])]
+    pairs = np.concatenate([np.zeros((0, 2), np.int64), *found])
+    return order[best(pairs) if likeliest else pairs]
 
 
-def _group_candidates(groups: DataFrame) -> DataFrame:
-    """(a, b): candidate pairs of every group in ``groups`` (part, set_id, n, signature, component)."""
+def _group_candidates(groups: DataFrame, likeliest: bool) -> DataFrame:
+    """(a, b): candidate pairs of every group in ``groups`` (part, set_id, n, signature, component), as in :func:`tree_candidates`."""
 
     def pairs(table: pa.Table) -> list[np.ndarray]:
         part = table["part"].to_numpy()
@@ -236,9 +254,11 @@ def _group_candidates(groups: DataFrame) -> DataFrame:
         for a, b in zip([0, *edges], [*edges, len(part)]):
             if b - a > 1:
                 words = min(map(len, bits[a:b]))
-                pairs = tree_candidates(sizes[a:b], np.stack([folded(x, words) for x in bits[a:b]]), components[a:b]) + a
-                enough = [possibly_similar(bits[i], bits[j], sizes[i], sizes[j]) for i, j in pairs.tolist()]
-                found.append(ids[pairs[np.array(enough, dtype=bool)]])
+                pairs = tree_candidates(sizes[a:b], np.stack([folded(x, words) for x in bits[a:b]]), components[a:b], likeliest) + a
+                if max(map(len, bits[a:b])) > words:
+                    enough = [possibly_similar(bits[i], bits[j], sizes[i], sizes[j]) for i, j in pairs.tolist()]
+                    pairs = pairs[np.array(enough, dtype=bool)]
+                found.append(ids[pairs])
         return found
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,10 +308,11 @@ def _maybe_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "a_n", "b_n", "a_bits", "b_bits").mapInArrow(run, "a long, b long")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets are similar enough, by their exact overlap."""
     pairs = saved(pairs, "candidate-pairs")
-    sets = saved(_full_sets(docs, pairs.select("a").union(pairs.select("b")).distinct().toDF("set_id")), "sets")
+    named = pairs.select("a").union(pairs.select("b")).toDF("set_id")
+    sets = saved(sets.select("set_id", "shingles").join(named, "set_id", "left_semi"), "sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -299,6 +320,26 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return saved(pairs.join(left, "a").join(right, "b").filter(both * 100 >= union * SIMILAR).select("a", "b"), "links")
 
 
+def _apart(postings: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """(part, set_id, component, n, signature): the groups of sets that share a token and lie in several components.
+
+    Equal groups come once. A group larger than ``GROUP_BLOCK`` is cut into blocks, and each two blocks are one part.
+    """
+    placed = postings.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = saved(placed.withColumn("component", F.coalesce("component", "set_id")), "placed")
+    low, high = F.pmod("set_id", F.lit(1 << 31)), F.pmod(F.xxhash64("set_id"), F.lit(1 << 31))
+    mixed = placed.groupBy("token").agg(
+        F.min("component").alias("first"), F.max("component").alias("last"), F.count(F.lit(1)).alias("n"), F.sum(low).alias("x"), F.sum(high).alias("y")
+    )
+    groups = mixed.filter("first < last").groupBy("n", "x", "y").agg(F.min("token").alias("token"))
+    blocks = F.ceil(F.col("n") / GROUP_BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    members = placed.join(groups.select("token", blocks.alias("blocks")), "token").withColumn("own", own).withColumn("other", other)
+    part = F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other"))
+    return members.select(part.alias("part"), "set_id", "component").join(sets.select("set_id", "n", "signature"), "set_id")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, text_key, n_shingles, component) for every row of ``docs``; ``text_key`` is a hash of the text.
 
@@ -311,30 +352,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = saved(_prefixes(docs, common_shingles(docs.select("text"))), "prefixes")
 
     postings = saved(_shared_tokens(rows), "shared-tokens")
-    wanted = postings.select("set_id").distinct()
-    sets = rows.select("set_id", F.col("n_shingles").alias("n"), "signature").join(wanted, "set_id", "left_semi")
-    sets = saved(sets.dropDuplicates(["set_id"]), "signatures")
-
-    links = _similar(_maybe_similar(_likely_partners(postings), sets), docs)
-    known = saved(connected_components(links), "likely-components")
+    sets = saved(_full_sets(docs, postings.select("set_id").distinct()), "sharing-sets")
 
-    placed = postings.join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
-    placed = saved(placed.withColumn("component", F.coalesce("component", "set_id")), "placed")
-    low, high = F.pmod("set_id", F.lit(1 << 31)), F.pmod(F.xxhash64("set_id"), F.lit(1 << 31))
-    mixed = placed.groupBy("token").agg(
-        F.min("component").alias("first"), F.max("component").alias("last"), F.count(F.lit(1)).alias("n"), F.sum(low).alias("x"), F.sum(high).alias("y")
-    )
-    groups = mixed.filter("first < last").groupBy("n", "x", "y").agg(F.min("token").alias("token"))  # equal groups once
-    blocks = F.ceil(F.col("n") / GROUP_BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = placed.join(groups.select("token", blocks.alias("blocks")), "token").withColumn("own", own).withColumn("other", other)
-    part = F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other"))
-    members = members.select(part.alias("part"), "set_id", "component").join(sets, "set_id")
-    more = _similar(_group_candidates(members), docs)
+    components = connected_components(_similar(_maybe_similar(_likely_partners(postings), sets), sets))
+    for likeliest in (True, False):
+        links = _similar(_group_candidates(_apart(postings, components, sets), likeliest), sets)
+        components = connected_components(components.toDF("a", "b").union(links))
 
-    linked = connected_components(links.union(more)).withColumnRenamed("node", "set_id")
-    found = rows.drop("prefix").join(linked, "set_id", "left")
+    found = rows.drop("prefix").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     return found.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component"))
 
 
