@@ -141,7 +141,7 @@ def _shared_tokens(rows: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, n, signature, shingles) of the ``wanted`` sets; copies in one task are written once."""
+    """(set_id, n, signature, shingles) of the ``wanted`` sets and perhaps a few others; a set comes once per task that meets it."""
     shared = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted, 64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,8 +158,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "signature", "shingles"])
 
-    found = docs.select("text").mapInArrow(run, "set_id long, n long, signature binary, shingles array<long>")
-    return found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
+    return docs.select("text").mapInArrow(run, "set_id long, n long, signature binary, shingles array<long>")
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -312,7 +311,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets are similar enough, by their exact overlap."""
     pairs = saved(pairs, "candidate-pairs")
     named = pairs.select("a").union(pairs.select("b")).toDF("set_id")
-    sets = saved(sets.select("set_id", "shingles").join(named, "set_id", "left_semi"), "sets")
+    sets = saved(sets.select("set_id", "shingles").join(named, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -320,7 +319,7 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return saved(pairs.join(left, "a").join(right, "b").filter(both * 100 >= union * SIMILAR).select("a", "b"), "links")
 
 
-def _apart(postings: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+def _apart(postings: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
     """(part, set_id, component, n, signature): the groups of sets that share a token and lie in several components.
 
     Equal groups come once. A group larger than ``GROUP_BLOCK`` is cut into blocks, and each two blocks are one part.
@@ -337,7 +336,7 @@ def _apart(postings: DataFrame, components: DataFrame, sets: DataFrame) -> DataF
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = placed.join(groups.select("token", blocks.alias("blocks")), "token").withColumn("own", own).withColumn("other", other)
     part = F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other"))
-    return members.select(part.alias("part"), "set_id", "component").join(sets.select("set_id", "n", "signature"), "set_id")
+    return members.select(part.alias("part"), "set_id", "component").join(signatures, "set_id")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -353,10 +352,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     postings = saved(_shared_tokens(rows), "shared-tokens")
     sets = saved(_full_sets(docs, postings.select("set_id").distinct()), "sharing-sets")
+    signatures = saved(sets.drop("shingles").dropDuplicates(["set_id"]), "signatures")
 
-    components = connected_components(_similar(_maybe_similar(_likely_partners(postings), sets), sets))
+    components = connected_components(_similar(_maybe_similar(_likely_partners(postings), signatures), sets))
     for likeliest in (True, False):
-        links = _similar(_group_candidates(_apart(postings, components, sets), likeliest), sets)
+        links = _similar(_group_candidates(_apart(postings, components, signatures), likeliest), sets)
         components = connected_components(components.toDF("a", "b").union(links))
 
     found = rows.drop("prefix").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
