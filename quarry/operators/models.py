@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ratings import latest_per_pair
-from quarry.session import shared_dir
+from quarry.session import saved, shared_dir
 
 
 def training_ratings(ratings: DataFrame) -> DataFrame:
@@ -31,57 +31,78 @@ def train_factor_model(spark: SparkSession, train: DataFrame, rank: int = 12, it
 def recommend_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
     """Top k catalog items per user excluding items the user has seen.
 
-    A first pass asks the model for k + p items per user, p being the 90th
-    percentile of seen counts; users left with fewer than k unseen catalog
-    items get a second pass over every item, so no recommendation is lost to
-    the candidate cut.
+    Of a user's best k + s + m items, s being the number of seen items and m that of the model's items outside the catalog, at
+    least k are left. Users are asked for in groups whose numbers of seen items lie between two powers of two.
     """
-    seen_counts = seen.groupBy("userid").agg(F.count(F.lit(1)).alias("n_seen"))
-    p90 = seen_counts.agg(F.percentile_approx("n_seen", 0.9)).first()[0] or 0
+    outside = model.itemFactors.select(F.col("id").alias("movieid")).join(catalog, "movieid", "left_anti").count()
     item_count = model.itemFactors.count()
-
-    def ranked(recs: DataFrame) -> DataFrame:
-        flat = recs.select("userid", F.explode("recommendations").alias("r")).select(
-            "userid", F.col("r.movieid").alias("movieid"), F.col("r.rating").cast("double").alias("score")
-        )
-        fresh = flat.join(catalog, "movieid", "left_semi").join(seen, ["userid", "movieid"], "left_anti")
-        w = Window.partitionBy("userid").orderBy(F.col("score").desc(), F.col("movieid").asc())
-        return fresh.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
-
-    first = ranked(model.recommendForAllUsers(min(item_count, k + int(p90))))
-    enough = first.groupBy("userid").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k).select("userid")
-    short_users = model.userFactors.select(F.col("id").alias("userid")).join(enough, "userid", "left_anti")
-    second = ranked(model.recommendForUserSubset(short_users, item_count))
-    done = first.join(enough, "userid", "left_semi")
-    return done.unionByName(second).select("userid", "rank", "movieid", "score")
-
-
-def time_split_rmse(spark: SparkSession, ratings: DataFrame, test_share: float = 0.2) -> DataFrame:
-    """Older ratings train, the newest ``test_share`` by time test; model versus global mean.
-
-    Test pairs whose user or movie the model never saw fall back to the global
-    mean, so both RMSEs cover the same rows; ``covered`` counts the rest.
+    width = F.ceil(F.log2("n_seen")).cast("int")
+    users = seen.groupBy("userid").agg(F.count(F.lit(1)).alias("n_seen")).select("userid", width.alias("width"))
+    users = saved(users, "seen-counts")
+    found = model.userFactors.sparkSession.createDataFrame([], "userid int, movieid int, score double")
+    for (bits,) in sorted(users.select("width").distinct().collect()):  # at most 32 groups
+        asked = min(item_count, k + outside + (1 << bits))
+        recs = model.recommendForUserSubset(users.filter(F.col("width") == bits).select("userid"), asked)
+        flat = recs.select("userid", F.explode("recommendations").alias("r"))
+        found = found.unionByName(flat.select("userid", F.col("r.movieid").alias("movieid"), F.col("r.rating").cast("double").alias("score")))
+    fresh = found.join(catalog, "movieid", "left_semi").join(seen, ["userid", "movieid"], "left_anti")
+    best = Window.partitionBy("userid").orderBy(F.col("score").desc(), F.col("movieid").asc())
+    ranked = fresh.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k)
+    return ranked.select("userid", "rank", "movieid", "score")
+
+
+def level_effects(rows: DataFrame, level: str, rest: str) -> DataFrame | None:
+    """(level, effect): how far the mean of ``rest`` lies from 0 at each level, shrunk by how much of that is chance.
+
+    None if the levels differ no more than chance explains (two standard deviations).
+    """
+    sums = rows.filter(F.col(level).isNotNull()).groupBy(level).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(rest).alias("s"), F.sum(F.col(rest) * F.col(rest)).alias("q")
+    )
+    sums = saved(sums, "level-sums")
+    total = sums.agg(F.count(F.lit(1)).alias("levels"), F.sum("n").alias("n"), F.sum("q").alias("q"), F.sum(F.col("s") * F.col("s") / F.col("n")).alias("between")).first()
+    if not total["n"] or total["n"] <= total["levels"]:
+        return None
+    within = (total["q"] - total["between"]) / (total["n"] - total["levels"])
+    spread = (total["between"] - within * (total["levels"] + 2 * (2 * total["levels"]) ** 0.5)) / total["n"]
+    if spread <= 0:
+        return None
+    return sums.select(level, (F.col("s") / (F.col("n") + F.lit(within / spread))).alias("effect"))
+
+
+def time_split_rmse(ratings: DataFrame, users: DataFrame, movies: DataFrame, test_share: float = 0.2) -> DataFrame:
+    """Older ratings train, the newest ``test_share`` by time test; a model of shrunk effects versus the global mean.
+
+    The effects of genres, age and sex, occupation, movie and user are learned one after the other, each from what the earlier ones leave.
+    ``covered_rows`` counts the test rows whose user and movie both occur in the training rows. Repeated ids in ``users`` or ``movies`` count once.
     """
     usable = ratings.filter(
         F.col("userid").isNotNull() & F.col("movieid").isNotNull() & F.col("times").isNotNull() & F.col("rate").between(1, 5)
-    ).select("userid", "movieid", F.col("rate").cast("float").alias("rate"), "times")
+    ).select("userid", "movieid", F.col("rate").cast("double").alias("rate"), "times")
+    people = users.groupBy("userid").agg(F.min(F.struct("sex", "age", "occupation")).alias("u"))
+    people = people.select("userid", F.concat_ws(" ", "u.sex", "u.age").alias("age_and_sex"), F.col("u.occupation").alias("occupation"))
+    genres = movies.groupBy("movieid").agg(F.min("movietype").alias("genres"))
+    rows = usable.join(people, "userid", "left").join(genres, "movieid", "left")
     cutoff = usable.agg(F.percentile_approx("times", 1.0 - test_share, 10_000)).first()[0]
-    train = usable.filter(F.col("times") < cutoff)
-    test = usable.filter(F.col("times") >= cutoff)
-    mean = train.agg(F.avg("rate")).first()[0]
-    model = train_factor_model(spark, train.select("userid", "movieid", "rate"))
-    scored = model.transform(test).withColumn(
-        "covered", ~F.isnan("prediction")
-    ).withColumn(
-        "pred", F.when(F.col("covered"), F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0))).otherwise(F.lit(mean))
-    )
-    return scored.agg(
-        F.lit(train.count()).cast("long").alias("train_rows"),
-        F.count(F.lit(1)).alias("test_rows"),
-        F.count(F.when(F.col("covered"), 1)).alias("covered_rows"),
+    older = F.col("times") < F.lit(cutoff)
+    mean = usable.filter(older).agg(F.avg("rate")).first()[0]
+    rows = saved(rows.withColumn("older", older).withColumn("rest", F.col("rate") - F.lit(mean)), "rating-rows")
+    for level in ("genres", "age_and_sex", "occupation", "movieid", "userid"):
+        effects = level_effects(rows.filter("older"), level, "rest")
+        if effects is not None:
+            rows = rows.join(effects, level, "left").withColumn("rest", F.col("rest") - F.coalesce("effect", F.lit(0.0))).drop("effect")
+    for key in ("userid", "movieid"):
+        known = rows.filter("older").select(key).distinct().withColumn(f"known_{key}", F.lit(True))
+        rows = rows.join(known, key, "left")
+    newer = F.col("older") == F.lit(False)
+    predicted = F.least(F.greatest(F.col("rate") - F.col("rest"), F.lit(1.0)), F.lit(5.0))
+    return rows.agg(
+        F.count(F.when(F.col("older"), 1)).alias("train_rows"),
+        F.count(F.when(newer, 1)).alias("test_rows"),
+        F.count(F.when(newer & F.col("known_userid") & F.col("known_movieid"), 1)).alias("covered_rows"),
         F.lit(mean).alias("global_mean"),
-        F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("rate"), 2))).alias("baseline_rmse"),
-        F.sqrt(F.avg(F.pow(F.col("pred") - F.col("rate"), 2))).alias("model_rmse"),
+        F.sqrt(F.avg(F.when(newer, F.pow(F.col("rate") - F.lit(mean), 2)))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.when(newer, F.pow(F.col("rate") - predicted, 2)))).alias("model_rmse"),
     )
 
 

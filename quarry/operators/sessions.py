@@ -1,10 +1,9 @@
 """Gap-based sessions per key that stay balanced when one key holds a large share of rows.
 
 A plain ``lag`` window over the key sends every row of a hot key to one task.
-Instead the timeline is cut into fixed buckets: sessions are first found inside
-each (key, bucket) window, which spreads a hot key over as many tasks as it has
-buckets, and then the per-bucket pieces (at most one per bucket plus one per
-real session) are stitched across bucket edges with a second, small window.
+Instead the timeline is cut into buckets as wide as the gap. All lines of a key in one
+bucket belong to one session, so a ``groupBy`` with partial sums reduces them to
+one row, and only these rows are stitched across bucket edges with a window.
 The result equals sessionizing each key's whole timeline at once.
 """
 
@@ -14,39 +13,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _runs(df: DataFrame, keys: list[str], start: str, end: str, gap_ms: int, out: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(start)
-    prev_end = F.lag(end).over(w)
-    brk = F.when(prev_end.isNull() | (F.col(start) - prev_end > gap_ms), 1).otherwise(0)
-    running = Window.partitionBy(*keys).orderBy(start).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn("_brk", brk).withColumn(out, F.sum("_brk").over(running)).drop("_brk")
-
-
-def gap_sessions(
-    lines: DataFrame,
-    key: str,
-    time_ms: str,
-    measures: list[str],
-    gap_ms: int = 1_800_000,
-    bucket_ms: int = 3_600_000,
-) -> DataFrame:
+def gap_sessions(lines: DataFrame, key: str, time_ms: str, measures: list[str], gap_ms: int = 1_800_000) -> DataFrame:
     """Sessions of ``lines`` per ``key``: a new session starts after a gap of more than ``gap_ms``.
 
     Returns key, session_start_ms, session_end_ms, lines and the sum of each measure.
     Rows with equal times always share a session.
     """
-    bucketed = lines.select(key, time_ms, *measures).withColumn("_bucket", F.floor(F.col(time_ms) / bucket_ms))
-    local = _runs(
-        bucketed.withColumn("_end", F.col(time_ms)), [key, "_bucket"], time_ms, "_end", gap_ms, "_local"
-    )
-    pieces = local.groupBy(key, "_bucket", "_local").agg(
+    pieces = lines.groupBy(key, F.floor(F.col(time_ms) / gap_ms).alias("_bucket")).agg(
         F.min(time_ms).alias("_s"),
         F.max(time_ms).alias("_e"),
         F.count(F.lit(1)).alias("_n"),
         *[F.sum(m).alias(f"_m_{m}") for m in measures],
     )
-    stitched = _runs(pieces, [key], "_s", "_e", gap_ms, "_sid")
-    return stitched.groupBy(key, "_sid").agg(
+    in_order = Window.partitionBy(key).orderBy("_bucket")
+    before = F.lag("_e").over(in_order)
+    starts = pieces.withColumn("_new", F.when(before.isNull() | (F.col("_s") - before > gap_ms), 1).otherwise(0))
+    numbered = starts.withColumn("_sid", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(key, "_sid").agg(
         F.min("_s").alias("session_start_ms"),
         F.max("_e").alias("session_end_ms"),
         F.sum("_n").alias("lines"),

@@ -46,8 +46,23 @@ def cell_current_with_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return C.current_cells_with_history(_accepted(spark, tables_dir))
 
 
-def cell_batch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.batch_rejects(C.checked_changes(_log(spark, tables_dir), _tables(spark, tables_dir)))
+QUARANTINE_SCHEMA = (
+    "batch_id long, seq long, table_name string, row_key string, family string, qualifier string, op string, value string, reasons array<string>"
+)
+
+
+def quarantine(spark: SparkSession, checked: DataFrame, root: str) -> DataFrame:
+    """Add the changes of rejected batches to the quarantine table at ``root`` and return the table; a change is kept once."""
+    table = VersionedTable(spark, root, QUARANTINE_SCHEMA)
+    rejected = C.rejected_rows(checked).select(*table.current().columns)
+    table.commit(f"quarantine-{len(table.commits())}", table.current().unionByName(rejected).distinct())
+    return table.current()
+
+
+def cell_batch_rejects(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Report of the quarantine table, after the log's rejected batches went there; a new table unless ``quarantine_root`` names one."""
+    checked = C.checked_changes(_log(spark, tables_dir), _tables(spark, tables_dir))
+    return C.batch_rejects(quarantine(spark, checked, quarantine_root or new_run_dir(spark, "quarantine")))
 
 
 def cell_counts_per_family(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +115,11 @@ def compact_log(spark: SparkSession, changes: DataFrame, log_root: str) -> DataF
 
 
 def cell_log_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return compact_log(spark, _accepted(spark, tables_dir), new_run_dir(spark, "cell-compaction"))
+    """Store the accepted changes as a log, then replace that log by its compacted form."""
+    root = new_run_dir(spark, "cell-compaction")
+    log = VersionedTable(spark, root, COMPACTED_SCHEMA)
+    log.commit("accepted-changes", _accepted(spark, tables_dir).select(*log.current().columns))
+    return compact_log(spark, log.current(), root)
 
 
 # -- catalog jobs ------------------------------------------------------------------------
@@ -128,12 +147,14 @@ def drop_cell_tables(store: CellStore, tables: DataFrame) -> DataFrame:
     return store.spark.createDataFrame([(t, True) for t in dropped], "table_name string, dropped boolean")
 
 
-def namespace_create(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return create_namespaces(fresh_store(spark, "cells"), _tables(spark, tables_dir))
+def namespace_create(spark: SparkSession, tables_dir: str, store: CellStore | None = None) -> DataFrame:
+    """Create the declared namespaces in ``store``, by default a new one."""
+    return create_namespaces(store or fresh_store(spark, "cells"), _tables(spark, tables_dir))
 
 
-def cell_table_create(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return create_cell_tables(fresh_store(spark, "cells"), _tables(spark, tables_dir))
+def cell_table_create(spark: SparkSession, tables_dir: str, store: CellStore | None = None) -> DataFrame:
+    """Create the declared tables in ``store``, by default a new one."""
+    return create_cell_tables(store or fresh_store(spark, "cells"), _tables(spark, tables_dir))
 
 
 def apply_change_log(store: CellStore, log: DataFrame, tables: DataFrame) -> DataFrame:
@@ -148,7 +169,7 @@ def apply_change_log(store: CellStore, log: DataFrame, tables: DataFrame) -> Dat
     staged = f"{store.root}/staging/{uuid.uuid4().hex}"
     C.checked_changes(log, tables).write.partitionBy("table_name").parquet(staged)
     checked = spark.read.parquet(staged)
-    C.rejected_rows(checked).write.mode("append").parquet(f"{store.root}/quarantine")
+    quarantine(spark, checked, f"{store.root}/quarantine")
     accepted = C.accepted_changes(checked)
     names = [r[0] for r in tables.select("table_name").collect()]
     current = []

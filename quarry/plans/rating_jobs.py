@@ -279,7 +279,7 @@ def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def rating_model_rmse(spark: SparkSession, tables_dir: str, test_share: float = 0.2) -> DataFrame:
-    """Train on older ratings, score newer ones; RMSE of the model and of the global-mean baseline."""
+    """Learn from older ratings, user and movie lines, predict newer ratings; RMSE of the model and of the global mean."""
     from quarry.operators.models import time_split_rmse
 
-    return time_split_rmse(spark, ratings_of(spark, tables_dir), test_share)
+    return time_split_rmse(ratings_of(spark, tables_dir), users_of(spark, tables_dir), movies_of(spark, tables_dir), test_share)

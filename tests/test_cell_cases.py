@@ -8,8 +8,11 @@ import uuid
 import pytest
 
 from quarry.operators import cells as C
-from quarry.plans.cell_jobs import STUDENTS, apply_change_log, create_cell_tables, load_records
+from quarry.plans.cell_jobs import (
+    QUARANTINE_SCHEMA, STUDENTS, apply_change_log, cell_table_create, compact_log, create_cell_tables, load_records, namespace_create,
+)
 from quarry.plans.cell_store import CellStore
+from quarry.plans.versioned import VersionedTable
 
 CHANGE = "seq long, batch_id long, table_name string, row_key string, family string, qualifier string, value string, op string"
 
@@ -95,6 +98,23 @@ def test_bad_batch_changes_nothing(spark, scratch):
     assert [r["value"] for r in s.log("ns:t").collect()] == ["c"]
     again = [tuple(r) for r in apply_change_log(s, log, tables).collect()]
     assert again == report and s.log("ns:t").count() == 1
+    kept = VersionedTable(spark, f"{s.root}/quarantine", QUARANTINE_SCHEMA).current()
+    assert sorted((r["seq"], r["reasons"]) for r in kept.collect()) == [(1, []), (2, ["family"])]
+
+
+def test_second_run_on_one_store_finds_everything(spark, scratch, sf_small):
+    s = store(spark, scratch)
+    assert {r["existed"] for r in namespace_create(spark, sf_small, s).collect()} == {False}
+    assert {r["existed"] for r in namespace_create(spark, sf_small, s).collect()} == {True}
+    assert {r["created"] for r in cell_table_create(spark, sf_small, s).collect()} == {True}
+    assert {r["created"] for r in cell_table_create(spark, sf_small, s).collect()} == {False}
+
+
+def test_compacting_twice_changes_nothing(spark, scratch):
+    once = compact_log(spark, changes_for(spark, [["put a", "put b"], ["put a", "delete"]]), scratch)
+    rows = sorted((r["row_key"], r["seq"], r["op"], r["value"]) for r in once.collect())
+    assert rows == [("r0", 1, "put", "b"), ("r1", 101, "delete", None)]
+    assert sorted((r["row_key"], r["seq"], r["op"], r["value"]) for r in compact_log(spark, once, scratch).collect()) == rows
 
 
 def test_student_records_scan(spark, scratch):

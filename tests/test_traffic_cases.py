@@ -85,7 +85,7 @@ def test_sessions_equal_plain_sessionizing(spark):
     rows = [("a", t, 1, 2) for t in times] + [("b", t * 2, 3, 4) for t in times]
     df = spark.createDataFrame(rows, "phone string, event_ms long, up long, down long")
     got = sorted(
-        tuple(r) for r in gap_sessions(df, "phone", "event_ms", ["up", "down"], bucket_ms=600_000).collect()
+        tuple(r) for r in gap_sessions(df, "phone", "event_ms", ["up", "down"]).collect()
     )
     want = []
     for phone, scale in (("a", 1), ("b", 2)):
