@@ -307,11 +307,11 @@ def _maybe_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "a_n", "b_n", "a_bits", "b_bits").mapInArrow(run, "a long, b long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets are similar enough, by their exact overlap."""
     pairs = saved(pairs, "candidate-pairs")
     named = pairs.select("a").union(pairs.select("b")).toDF("set_id")
-    sets = saved(sets.select("set_id", "shingles").join(named, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    sets = saved(_full_sets(docs, named.distinct()).select("set_id", "shingles").join(named, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -351,12 +351,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = saved(_prefixes(docs, common_shingles(docs.select("text"))), "prefixes")
 
     postings = saved(_shared_tokens(rows), "shared-tokens")
-    sets = saved(_full_sets(docs, postings.select("set_id").distinct()), "sharing-sets")
-    signatures = saved(sets.drop("shingles").dropDuplicates(["set_id"]), "signatures")
+    signatures = saved(_full_sets(docs, postings.select("set_id").distinct()).drop("shingles").dropDuplicates(["set_id"]), "signatures")
 
-    components = connected_components(_similar(_maybe_similar(_likely_partners(postings), signatures), sets))
+    components = connected_components(_similar(_maybe_similar(_likely_partners(postings), signatures), docs))
     for likeliest in (True, False):
-        links = _similar(_group_candidates(_apart(postings, components, signatures), likeliest), sets)
+        links = _similar(_group_candidates(_apart(postings, components, signatures), likeliest), docs)
         components = connected_components(components.toDF("a", "b").union(links))
 
     found = rows.drop("prefix").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
