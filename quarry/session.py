@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,13 +68,30 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/quarry-runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes the shuffle files of a query as soon as the query ends.
+
+    By default they stay on the executors' disks until the driver happens to collect garbage, so a job of many steps
+    would hold the shuffles of all of them. A query that runs again writes them again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage.
 
     Later steps then reread finished files instead of computing the plan again, also after executors are lost.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
+    with freeing_shuffles(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
