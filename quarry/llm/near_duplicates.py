@@ -9,7 +9,7 @@ sets that share a shingle but lie in different components are left. Each such gr
 node has the size range and the combined bitmap of its sets. A traversal of the
 tree against itself drops pairs of nodes whose greatest possible overlap is too small, or which lie in one
 component. It is done twice. The first time, only the likeliest pair of every two components is checked, since one link
-joins them however many members they have. The second time, all pairs between the components still apart are.
+joins them however many members they have. The second time, all pairs between the components still apart are, in the groups that had further pairs.
 """
 
 from __future__ import annotations
@@ -69,7 +69,7 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles of passages that many texts share, at most ``COMMON_SHINGLES``, and their counts; they only decide in which order sets are read."""
     drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(COMMON_DRAW)) == 0)
     counted = counted_codes(drawn, lambda t: shingle_sets(t)[0].view(np.int64)).filter(F.col("n") >= COMMON_LEAST)
-    table = counted.orderBy(F.desc("n"), "code").limit(COMMON_SHINGLES).toArrow()
+    table = saved(counted.orderBy(F.desc("n"), "code").limit(COMMON_SHINGLES), "common-shingles").toArrow()
     codes = table["code"].to_numpy().view(np.uint64)
     order = np.argsort(codes)
     return codes[order], table["n"].to_numpy()[order]
@@ -107,7 +107,7 @@ def _bitmap(numbers: DataFrame, width: int) -> np.ndarray:
     """A filter of ``2 ** FILTER_BITS`` bits that lets every number in the first column pass, and few others; numbers have ``width`` bits."""
     slot = F.shiftrightunsigned(F.col(numbers.columns[0]), width - FILTER_BITS)
     words = numbers.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
-    table = words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")).toArrow()
+    table = saved(words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")), "bitmap").toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
     out[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return out
@@ -140,17 +140,22 @@ def _shared_tokens(rows: DataFrame) -> DataFrame:
     return found.join(several.select("token"), "token")
 
 
-def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_id, n, signature, shingles) of the ``wanted`` sets and perhaps a few others; a set comes once per task that meets it."""
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted, 64))
+def _full_sets(docs: DataFrame, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, n, signature, shingles) of the ``wanted`` sets and perhaps a few others; a set comes once per task that meets it.
+
+    ``rows`` says which text has which set, so that only those texts are cut into shingles again.
+    """
+    keys = rows.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(keys.select("text_key"), 64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                shingles, first = shingle_sets(batch["text"].slice(at, ROWS_AT_ONCE))
+            texts = batch["text"].filter(pa.array(_passes(shared.value, batch["text_key"].to_numpy(), 64)))
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                shingles, first = shingle_sets(texts.slice(at, ROWS_AT_ONCE))
                 ids = _set_ids(shingles, first)
-                new = [i for i in np.flatnonzero(_passes(shared.value, ids, 64)).tolist() if ids[i] not in done and not done.add(ids[i])]
+                new = [i for i in range(len(ids)) if ids[i] not in done and not done.add(ids[i])]
                 sets = [shingles[first[i] : first[i + 1]] for i in new]
                 columns = [
                     pa.array(ids[new]), pa.array(np.diff(first)[new]), pa.array([signature(s).tobytes() for s in sets], pa.binary()),
@@ -158,7 +163,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "signature", "shingles"])
 
-    return docs.select("text").mapInArrow(run, "set_id long, n long, signature binary, shingles array<long>")
+    return docs.select("text", "text_key").mapInArrow(run, "set_id long, n long, signature binary, shingles array<long>")
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -182,8 +187,8 @@ def possibly_similar(a: np.ndarray, b: np.ndarray, m: int, n: int) -> bool:
     return min(m - absent_a, n - absent_b) * (100 + SIMILAR) >= SIMILAR * (m + n)
 
 
-def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.ndarray, likeliest: bool = False) -> np.ndarray:
-    """Pairs (rows of a 2-column array) from different components whose sets may be similar enough.
+def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.ndarray, likeliest: bool = False) -> tuple[np.ndarray, bool]:
+    """Pairs (rows of a 2-column array) from different components whose sets may be similar enough, and whether these are all.
 
     With ``likeliest``, only the pair with the greatest possible similarity of every two components.
     Level 0 holds the sets, ordered by component and size; a node of the next level combines ``FANOUT`` neighbours.
@@ -221,7 +226,7 @@ def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.nd
 
     top = len(levels) - 1
     left, right = np.triu_indices(len(levels[top][0]))
-    waiting, found = [(top, np.stack([left, right], axis=1))], []
+    waiting, found, total = [(top, np.stack([left, right], axis=1))], [], 0
     while waiting:
         level, pairs = waiting.pop()
         if len(pairs) > 50_000:  # bounded memory: halves are walked one after the other
@@ -230,6 +235,7 @@ def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.nd
         pairs = possible(pairs, level)
         if level == 0:
             pairs = pairs[pairs[:, 0] < pairs[:, 1]]
+            total += len(pairs)
             found.append(best(pairs) if likeliest else pairs)
         elif len(pairs):
             child = np.arange(FANOUT)
@@ -239,33 +245,43 @@ def tree_candidates(sizes: np.ndarray, signatures: np.ndarray, components: np.nd
             count = len(levels[level - 1][0])
             waiting.append((level - 1, below[(below[:, 0] <= below[:, 1]) & (below[:, 1] < count)]))
     pairs = np.concatenate([np.zeros((0, 2), np.int64), *found])
-    return order[best(pairs) if likeliest else pairs]
+    pairs = best(pairs) if likeliest else pairs
+    return order[pairs], len(pairs) == total
 
 
 def _group_candidates(groups: DataFrame, likeliest: bool) -> DataFrame:
-    """(a, b): candidate pairs of every group in ``groups`` (part, set_id, n, signature, component), as in :func:`tree_candidates`."""
+    """(a, b, token): candidate pairs of every group in ``groups``, as in :func:`tree_candidates`.
+
+    Rows with a ``token`` hold no pair; they name a group that has further pairs.
+    """
 
-    def pairs(table: pa.Table) -> list[np.ndarray]:
-        part = table["part"].to_numpy()
+    def pairs(table: pa.Table) -> tuple[list[np.ndarray], list[int]]:
+        part, tokens, more = table["part"].to_numpy(), table["token"].to_numpy(), []
         ids, sizes, components = (table[c].to_numpy() for c in ("set_id", "n", "component"))
         bits = [np.frombuffer(x, dtype=np.uint64) for x in table["signature"].to_pylist()]
         edges, found = np.flatnonzero(np.diff(part)) + 1, []
         for a, b in zip([0, *edges], [*edges, len(part)]):
             if b - a > 1:
                 words = min(map(len, bits[a:b]))
-                pairs = tree_candidates(sizes[a:b], np.stack([folded(x, words) for x in bits[a:b]]), components[a:b], likeliest) + a
+                pairs, complete = tree_candidates(sizes[a:b], np.stack([folded(x, words) for x in bits[a:b]]), components[a:b], likeliest)
+                pairs = pairs + a
+                if not complete:
+                    more.append(int(tokens[a]))
                 if max(map(len, bits[a:b])) > words:
                     enough = [possibly_similar(bits[i], bits[j], sizes[i], sizes[j]) for i, j in pairs.tolist()]
                     pairs = pairs[np.array(enough, dtype=bool)]
                 found.append(ids[pairs])
-        return found
+        return found, more
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
 
         def answer(table: pa.Table) -> pa.RecordBatch:
-            found = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *pairs(table)]), axis=0)
-            return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+            found, more = pairs(table)
+            found = np.unique(np.concatenate([np.zeros((0, 2), np.int64), *found]), axis=0)
+            a, b = ([*found[:, side].tolist(), *[None] * len(more)] for side in (0, 1))
+            columns = [a, b, [None] * len(found) + more]
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "token"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -278,7 +294,7 @@ def _group_candidates(groups: DataFrame, likeliest: bool) -> DataFrame:
         if waiting:
             yield answer(pa.Table.from_batches(waiting))
 
-    return groups.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long").distinct()
+    return groups.repartition("part").sortWithinPartitions("part").mapInArrow(run, "a long, b long, token long").distinct()
 
 
 def _likely_partners(postings: DataFrame) -> DataFrame:
@@ -307,11 +323,11 @@ def _maybe_similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "a_n", "b_n", "a_bits", "b_bits").mapInArrow(run, "a long, b long")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The (a, b) of ``pairs`` whose sets are similar enough, by their exact overlap."""
     pairs = saved(pairs, "candidate-pairs")
     named = pairs.select("a").union(pairs.select("b")).toDF("set_id")
-    sets = saved(_full_sets(docs, named.distinct()).select("set_id", "shingles").join(named, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
+    sets = saved(_full_sets(docs, rows, named).select("set_id", "shingles").join(named, "set_id", "left_semi").dropDuplicates(["set_id"]), "sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -320,7 +336,7 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _apart(postings: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
-    """(part, set_id, component, n, signature): the groups of sets that share a token and lie in several components.
+    """(part, token, set_id, component, n, signature): the groups of sets that share a token and lie in several components.
 
     Equal groups come once. A group larger than ``GROUP_BLOCK`` is cut into blocks, and each two blocks are one part.
     """
@@ -336,7 +352,7 @@ def _apart(postings: DataFrame, components: DataFrame, signatures: DataFrame) ->
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = placed.join(groups.select("token", blocks.alias("blocks")), "token").withColumn("own", own).withColumn("other", other)
     part = F.xxhash64("token", F.least("own", "other"), F.greatest("own", "other"))
-    return members.select(part.alias("part"), "set_id", "component").join(signatures, "set_id")
+    return members.select(part.alias("part"), "token", "set_id", "component").join(signatures, "set_id")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -351,12 +367,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = saved(_prefixes(docs, common_shingles(docs.select("text"))), "prefixes")
 
     postings = saved(_shared_tokens(rows), "shared-tokens")
-    signatures = saved(_full_sets(docs, postings.select("set_id").distinct()).drop("shingles").dropDuplicates(["set_id"]), "signatures")
+    signatures = saved(_full_sets(docs, rows, postings).drop("shingles").dropDuplicates(["set_id"]), "signatures")
 
-    components = connected_components(_similar(_maybe_similar(_likely_partners(postings), signatures), docs))
+    components = connected_components(_similar(_maybe_similar(_likely_partners(postings), signatures), docs, rows))
     for likeliest in (True, False):
-        links = _similar(_group_candidates(_apart(postings, components, signatures), likeliest), docs)
+        candidates = saved(_group_candidates(_apart(postings, components, signatures), likeliest), "group-candidates")
+        links = _similar(candidates.filter("token is null").select("a", "b"), docs, rows)
         components = connected_components(components.toDF("a", "b").union(links))
+        postings = postings.join(candidates.select("token"), "token", "left_semi")
 
     found = rows.drop("prefix").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     return found.select("doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("component"))

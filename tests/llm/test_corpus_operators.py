@@ -74,7 +74,7 @@ def test_tree_pairs_lose_no_similar_pair():
     sets = [np.unique(rng.integers(0, 60, 40)).astype(np.uint64) for _ in range(80)]
     sizes, bits = np.array([len(s) for s in sets]), np.stack([near_duplicates.signature(s) for s in sets])
     components = np.arange(80) % 30
-    found = {frozenset(p) for p in near_duplicates.tree_candidates(sizes, bits, components).tolist()}
+    found = {frozenset(p) for p in near_duplicates.tree_candidates(sizes, bits, components)[0].tolist()}
     for i in range(80):
         for j in range(i):
             both = len(np.intersect1d(sets[i], sets[j]))
