@@ -106,3 +106,11 @@ def test_language_model_base_and_score(spark):
     unseen = [r for r in rows if r.held_out]
     assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)  # context tells the two languages apart
     assert language_model.score_texts(docs.limit(0)).count() == 0
+
+
+def test_language_model_learns_from_the_fourth_word_back(spark):
+    pairs = [("red", "apple"), ("blue", "pear")]
+    texts = [" ".join([a, "one two three", b]) for _ in range(200) for a, b in pairs] + ["red one two three apple", "red one two three pear"]
+    rows = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    scores = {r.doc_id: r.score for r in rows}
+    assert scores[400] > scores[401] + 1
