@@ -114,3 +114,17 @@ def test_language_model_learns_from_the_fourth_word_back(spark):
     rows = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     scores = {r.doc_id: r.score for r in rows}
     assert scores[400] > scores[401] + 1
+
+
+def test_language_model_keeps_rare_but_clear_contexts(spark, monkeypatch):
+    pairs = [("red", "apple"), ("blue", "pear")]
+    texts = [" ".join([a, "one two three", b]) for _ in range(22) for a, b in pairs]
+    likely, unlikely = [i for i in range(len(texts), 100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]  # held out
+    rows = [*enumerate(texts), (likely, "red one two three apple"), (unlikely, "red one two three pear")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    many = docs.union(spark.range(100, 6100).selectExpr("id", "repeat('so it goes on ', 250)"))
+    found = [{r.doc_id: r.score for r in language_model.score_texts(many).filter("doc_id < 100").collect()}]
+    assert found[0][likely] > found[0][unlikely] + 0.5
+    monkeypatch.setattr(language_model, "FREQUENT_ROWS", 5)  # the others are joined
+    found.append({r.doc_id: r.score for r in language_model.score_texts(many).filter("doc_id < 100").collect()})
+    assert all(math.isclose(found[0][i], found[1][i], rel_tol=1e-9) for i, _ in rows)
