@@ -25,6 +25,7 @@ MAX_SHOUTS_PER_WORD = 0.5
 # Between two cells of a navigation bar or table.
 NAVIGATION_MARKS = "|»›·•"
 MIN_NAVIGATION_MARKS = 3
+MIN_NAVIGATION_MARKS_PER_WORD = 0.1
 # Stock phrases of web pages, for short lines.
 BOILERPLATE = [
     "all rights reserved", "cookie policy", "uses cookies", "privacy policy", "terms of use", "terms of service", "subscribe to our",
@@ -50,6 +51,14 @@ def _marks(line: Column, marks: str) -> Column:
     return F.length(line) - F.length(rest)
 
 
+def _navigation(line: Column, n_words: Column) -> Column:
+    """True for a row of links or cells. Angle quotation marks count only where they come without a partner."""
+    angles = [F.greatest(_marks(line, right) - _marks(line, left), F.lit(0)) for left, right in ("«»", "‹›")]
+    marks = _marks(line, "|·•") + angles[0] + angles[1]
+    enough = (marks >= MIN_NAVIGATION_MARKS) & (marks >= n_words * MIN_NAVIGATION_MARKS_PER_WORD)
+    return (_marks(line, NAVIGATION_MARKS) >= MIN_NAVIGATION_MARKS) & enough  # the first test is quick and settles most lines
+
+
 def line_fails(line: Column) -> Column:
     """True for a line that is markup noise, navigation or boilerplate rather than prose."""
     n_words = _marks(line, " ") + 1
@@ -58,7 +67,7 @@ def line_fails(line: Column) -> Column:
     return (
         (_marks(line, "#*$%&<>") > n_words * MAX_SYMBOLS_PER_WORD)
         | (_marks(line, "!") > n_words * MAX_SHOUTS_PER_WORD)
-        | (_marks(line, NAVIGATION_MARKS) >= MIN_NAVIGATION_MARKS)
+        | _navigation(line, n_words)
         | ((n_words <= BOILERPLATE_WORDS) & stock)
     )
 

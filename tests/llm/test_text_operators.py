@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarry.llm import bpe, chat, packing, personal_data, quality, sharding, toxicity
@@ -118,6 +119,15 @@ def test_bad_lines_go_and_documents_of_bad_lines_are_rejected(spark):
     assert good.quality.kept and good.quality.cleaned == prose and not bad.quality.kept
 
 
+def test_prose_with_quotations_or_a_few_marks_stays(spark):
+    quoted = "She said «yes» and he said «no» but they both meant «perhaps»"
+    long = " ".join(f"word{i}" for i in range(80)) + " one · two · three · four"
+    bars = ["Home » Shop » Cart » Help", "Home › Shop › Cart › Help", "About us | Write to us | Terms | Help"]
+    lines = spark.createDataFrame([(x,) for x in [quoted, long, *bars]], "line string")
+    found = {r.line: r.fails for r in lines.select("line", quality.line_fails(F.col("line")).alias("fails")).collect()}
+    assert found == {quoted: False, long: False} | dict.fromkeys(bars, True)
+
+
 def test_formatted_conversations_read_back(spark):
     texts = ["<|end|> hi <|turn|>", r"a<\|b <\\|", "<", None, "</s>[INST] ok"]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)] + [(None, 0, None, "x")]
