@@ -37,7 +37,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOOSE_CARD = re.compile(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{1,7})(?![0-9])")
 LOOSE_PHONE = re.compile(r"(?<![0-9+(])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}(?![0-9])")
 SECRET = re.compile(
-    r"\b(?:AKIA[0-9A-Z]{16}\b|(?:password|passwd|secret|token|api_key|apikey)[ ]?[=:][ ]?[\"']?[^\s\"']{8,200}[\"']?)", re.IGNORECASE
+    r"\b(?:AKIA[0-9A-Z]{16}\b|(?:password|passwd|secret|token|api_key|apikey)[ ]?[=:][ ]?[\"']?[^\s\"']{8,}+[\"']?)", re.IGNORECASE
 )
 
 # Endings of common mail domains, first digits of card issuers, country calling codes, prefixes of credentials.
@@ -115,14 +115,17 @@ def _votes(kind: str, text: str, start: int, end: int, base: bool) -> int:
 
 
 def candidates(text: str) -> list[tuple[str, int, int, bool, int]]:
-    """(kind, start, end, base, votes) of all base spans and of further candidates that overlap nothing before them."""
+    """(kind, start, end, base, votes) of all base spans and of further candidates that overlap nothing before them.
+
+    Only a credential may overlap others, since its value can hold an address or a number.
+    """
     base = base_spans(text)
     taken = [(s, e) for _, s, e in base]
     further = []
     for kind, pattern in (("phone", LOOSE_PHONE), ("card", LOOSE_CARD), ("secret", SECRET)):
         for m in pattern.finditer(text):
             s, e = m.span()
-            if not any(s < b and a < e for a, b in taken):
+            if kind == "secret" or not any(s < b and a < e for a, b in taken):
                 taken.append((s, e))
                 further.append((kind, s, e))
     spans = [(k, s, e, True) for k, s, e in base] + [(k, s, e, False) for k, s, e in further]

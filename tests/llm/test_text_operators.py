@@ -161,6 +161,14 @@ def test_personal_data_spans(spark, docs):
     assert personal_data.find_personal_data(docs).count() == 12
 
 
+def test_long_credentials_are_masked_whole(spark):
+    # The tokens are made up for the test.
+    token = "aB3dE6gH9k" * 100
+    texts = [f"login token={token} ends", f"login token={token}&to=a.b@x.example.com&{token} ends"]
+    docs = spark.createDataFrame([(i, texts[i % 2]) for i in range(40)], "doc_id long, text string")
+    assert {r.text for r in personal_data.mask_personal_data(docs).collect()} == {"login <secret> ends"}
+
+
 def test_toxicity_on_held_out_rows(spark, docs):
     rng = np.random.default_rng(3)
     bad = ["zorg", "blarp", "snib"]  # stand-ins for insults
