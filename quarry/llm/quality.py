@@ -28,8 +28,8 @@ MIN_NAVIGATION_MARKS = 3
 MIN_NAVIGATION_MARKS_PER_WORD = 0.1
 # Stock phrases of web pages, for short lines.
 BOILERPLATE = [
-    "all rights reserved", "cookie policy", "uses cookies", "privacy policy", "terms of use", "terms of service", "subscribe to our",
-    "sign up for our", "click here", "enable javascript", "share this", "follow us on", "skip to content", "skip to main content", "back to top",
+    "all rights reserved", "cookie policy", "cookies to", "uses cookies", "privacy policy", "terms of use", "terms of service", "subscribe to our",
+    "sign up for our", "click here", "enable javascript", "share this", "share on", "follow us", "skip to content", "skip to main content", "back to top",
 ]
 BOILERPLATE_WORDS = 25
 
@@ -64,11 +64,12 @@ def line_fails(line: Column) -> Column:
     n_words = _marks(line, " ") + 1
     lowered = F.lower(line)
     stock = reduce(lambda found, phrase: found | F.contains(lowered, F.lit(phrase)), BOILERPLATE, F.lit(False))
+    whole_words = lowered.rlike(r"\b(" + "|".join(BOILERPLATE) + r")\b")  # "share one" is no stock phrase
     return (
         (_marks(line, "#*$%&<>") > n_words * MAX_SYMBOLS_PER_WORD)
         | (_marks(line, "!") > n_words * MAX_SHOUTS_PER_WORD)
         | _navigation(line, n_words)
-        | ((n_words <= BOILERPLATE_WORDS) & stock)
+        | ((n_words <= BOILERPLATE_WORDS) & stock & whole_words)
     )
 
 

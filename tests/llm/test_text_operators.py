@@ -128,6 +128,12 @@ def test_prose_with_quotations_or_a_few_marks_stays(spark):
     assert found == {quoted: False, long: False} | dict.fromkeys(bars, True)
 
 
+def test_stock_phrases_fail_as_whole_words(spark):
+    wanted = {"Follow us!": True, "Share on your wall": True, "We use cookies to help you": True, "They share one room": False, "Click here": True}
+    lines = spark.createDataFrame([(x,) for x in wanted], "line string")
+    assert {r.line: r.fails for r in lines.select("line", quality.line_fails(F.col("line")).alias("fails")).collect()} == wanted
+
+
 def test_formatted_conversations_read_back(spark):
     texts = ["<|end|> hi <|turn|>", r"a<\|b <\\|", "<", None, "</s>[INST] ok"]
     rows = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)] + [(None, 0, None, "x")]
