@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm import quality_classifier
 from quarry.llm.bpe import encode_texts
+from quarry.llm.collocations import mine_phrases, top_phrases
+from quarry.llm.filter_audit import audit_orders, document_failures
 from quarry.llm.language_model import score_texts
 from quarry.llm.near_duplicates import near_duplicate_groups, smallest_ids
 from quarry.llm.packing import pack_documents
@@ -19,6 +22,7 @@ from quarry.session import table_path
 
 SHARDS = 40
 SEQUENCE_TOKENS = 2048
+PHRASES = 2000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +99,22 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest id among the near copies that it is linked with."""
     return smallest_ids(near_duplicate_groups(_table(spark, folder, "documents")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labels of four fifths of the ids."""
+    docs = _table(spark, folder, "documents")
+    scored = quality_classifier.score_documents(docs, quality_classifier.train_quality(docs, _table(spark, folder, "labels")))
+    predicted = (F.col("score") >= quality_classifier.THRESHOLD).cast("int")
+    return scored.select("doc_id", quality_classifier.held_out(F.col("doc_id")).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words occur together most clearly."""
+    top = top_phrases(mine_phrases(_table(spark, folder, "documents")), PHRASES)
+    return top.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes at every step of every order in which they can run, by language."""
+    return audit_orders(document_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels")))

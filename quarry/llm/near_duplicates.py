@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.bit_filter import bit_filter, passes
 from quarry.llm.components import connected_components
-from quarry.llm.words import ROWS_AT_ONCE, counted_codes, mix, word_hashes
+from quarry.llm.words import counted_codes, mix, portions, word_hashes
 from quarry.session import saved, ship_package
 
 SHINGLE_WORDS = 5
@@ -35,7 +36,6 @@ BITS_PER_SHINGLE = 4  # at least, in the signature of one set
 FANOUT = 8
 GROUP_BLOCK = 2048
 TOKEN_BITS = 44  # kept of a shingle to find sets that share it; a chance match costs one more check
-FILTER_BITS = 27
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,8 +82,8 @@ def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, counts = np.append(shared.value[0], np.uint64(2**64 - 1)), np.append(shared.value[1], 0)
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
+            for rows in portions(batch["text"]):
+                part = batch[rows]
                 shingles, first = shingle_sets(part["text"])
                 at = np.searchsorted(common, shingles)
                 late = np.where(common[at] == shingles, counts[at], 0)
@@ -103,35 +103,20 @@ def _prefixes(docs: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFra
     return docs.mapInArrow(run, "doc_id long, text_key long, set_id long, n_shingles long, prefix array<long>")
 
 
-def _bitmap(numbers: DataFrame, width: int) -> np.ndarray:
-    """A filter of ``2 ** FILTER_BITS`` bits that lets every number in the first column pass, and few others; numbers have ``width`` bits."""
-    slot = F.shiftrightunsigned(F.col(numbers.columns[0]), width - FILTER_BITS)
-    words = numbers.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
-    table = saved(words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")), "bitmap").toArrow()
-    out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
-    out[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    return out
-
-
-def _passes(bitmap: np.ndarray, numbers: np.ndarray, width: int) -> np.ndarray:
-    slot = numbers.view(np.uint64) >> np.uint64(width - FILTER_BITS)
-    return (bitmap[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _shared_tokens(rows: DataFrame) -> DataFrame:
     """(token, set_id): the prefix tokens that at least two sets share.
 
     Most tokens occur once. They are counted without their sets, and a filter keeps nearly all of them out of the second shuffle.
     """
     repeated = rows.select(F.explode("prefix").alias("token")).groupBy("token").count().filter("count > 1")
-    shared = rows.sparkSession.sparkContext.broadcast(_bitmap(repeated, TOKEN_BITS))
+    shared = rows.sparkSession.sparkContext.broadcast(bit_filter(repeated, TOKEN_BITS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["prefix"]
             tokens = lists.flatten().to_numpy()
             sets = np.repeat(batch["set_id"].to_numpy(), np.diff(lists.offsets.to_numpy()))
-            hit = _passes(shared.value, tokens, TOKEN_BITS)
+            hit = passes(shared.value, tokens, TOKEN_BITS)
             yield pa.RecordBatch.from_arrays([pa.array(tokens[hit]), pa.array(sets[hit])], ["token", "set_id"])
 
     found = rows.select("set_id", "prefix").mapInArrow(run, "token long, set_id long").distinct()
@@ -146,14 +131,14 @@ def _full_sets(docs: DataFrame, rows: DataFrame, wanted: DataFrame) -> DataFrame
     ``rows`` says which text has which set, so that only those texts are cut into shingles again.
     """
     keys = rows.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(keys.select("text_key"), 64))
+    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(keys.select("text_key"), 64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            texts = batch["text"].filter(pa.array(_passes(shared.value, batch["text_key"].to_numpy(), 64)))
-            for at in range(0, len(texts), ROWS_AT_ONCE):
-                shingles, first = shingle_sets(texts.slice(at, ROWS_AT_ONCE))
+            texts = batch["text"].filter(pa.array(passes(shared.value, batch["text_key"].to_numpy(), 64)))
+            for part in portions(texts):
+                shingles, first = shingle_sets(texts[part])
                 ids = _set_ids(shingles, first)
                 new = [i for i in range(len(ids)) if ids[i] not in done and not done.add(ids[i])]
                 sets = [shingles[first[i] : first[i + 1]] for i in new]

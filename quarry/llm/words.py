@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 _BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so its powers have inverses modulo 2**64
 _BLOCK = 1 << 16
 
-ROWS_AT_ONCE = 1000
+BYTES_AT_ONCE = 1 << 22  # of text; a longer text is taken alone
 CODES_AT_ONCE = 4_000_000
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -47,6 +47,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Runs of rows that hold about ``BYTES_AT_ONCE`` of text, so that memory does not grow with the length of a batch's texts."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64))
+    at = 0
+    while at < len(texts):
+        before = int(ends[at - 1]) if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + BYTES_AT_ONCE, side="right")))
+        yield slice(at, end)
+        at = end
+
+
 def word_bounds(raw: np.ndarray, offsets: np.ndarray, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(starts, ends, first): the byte span of each word and, per text, the number of its first word."""
     inside = np.zeros(len(raw) + 1, dtype=bool)
@@ -79,14 +90,11 @@ def _power(exponents: np.ndarray, low: np.ndarray, base: np.uint64) -> np.ndarra
     return low[exponents % _BLOCK] * high[exponents // _BLOCK]
 
 
-def words_of(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, last, first): the 64-bit hash and the last byte of every word in order, and per text the number of its first word.
+def hashes_of(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The 64-bit hash of every word in lower case, given its byte span.
 
-    A word's hash is a polynomial in its bytes, taken for all words at once from
-    running sums. ``separators`` says for each byte whether it separates words.
+    A word's hash is a polynomial in its bytes, taken for all words at once from running sums.
     """
-    raw, offsets = text_bytes(texts)
-    starts, ends, first = word_bounds(raw, offsets, separators)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     for at in range(0, len(raw), _BLOCK):
         piece = LOWER[raw[at : at + _BLOCK]].astype(np.uint64) + np.uint64(1)
@@ -94,7 +102,17 @@ def words_of(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.nda
         np.cumsum(piece * _UP[: len(piece)] * scale, out=sums[at + 1 : at + 1 + len(piece)])
         sums[at + 1 : at + 1 + len(piece)] += sums[at]
     value = (sums[ends] - sums[starts]) * _power(starts, _DOWN, _INVERSE)
-    return mix(value + (ends - starts).astype(np.uint64)), LOWER[raw[ends - 1]], first
+    return mix(value + (ends - starts).astype(np.uint64))
+
+
+def words_of(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, last, first): the 64-bit hash and the last byte of every word in order, and per text the number of its first word.
+
+    ``separators`` says for each byte whether it separates words.
+    """
+    raw, offsets = text_bytes(texts)
+    starts, ends, first = word_bounds(raw, offsets, separators)
+    return hashes_of(raw, starts, ends), LOWER[raw[ends - 1]], first
 
 
 def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
@@ -114,8 +132,8 @@ def counted_codes(texts: DataFrame, codes_of: Callable[[pa.Array], np.ndarray])
             return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
 
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                waiting.append(codes_of(batch.column(0).slice(at, ROWS_AT_ONCE)))
+            for part in portions(batch.column(0)):
+                waiting.append(codes_of(batch.column(0)[part]))
                 size += len(waiting[-1])
                 if size >= CODES_AT_ONCE:
                     yield counts()
