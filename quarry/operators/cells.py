@@ -10,7 +10,7 @@ Resolution is a keyed reduction: the newest accepted change per cell is a
 ``max`` over (seq, op, value), which Spark pre-aggregates before the shuffle,
 so a cell or row that takes a large share of the changes costs one partial
 row per task. Only the history mode, where a delete uncovers the previous
-value, needs an ordered pass per cell.
+value, needs an ordered pass, which is split into runs of consecutive changes.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 KEY = ["table_name", "row_key", "family", "qualifier"]
 CHANGE_COLS = ["seq", "batch_id", "table_name", "row_key", "family", "qualifier", "value", "op"]
 REASONS = ["table", "family", "row_key", "op", "value"]
+RUN_LENGTH = 1_000_000  # seqs in one run of a cell's history
 
 
 def unique_changes(log: DataFrame) -> DataFrame:
@@ -86,30 +87,54 @@ def compacted_log(changes: DataFrame) -> DataFrame:
     return n.select(*KEY, "seq", "op", F.when(F.col("op") == "put", F.col("value")).alias("value"))
 
 
-def current_cells_with_history(changes: DataFrame) -> DataFrame:
-    """Cells when a delete removes only the newest version (a stack of values per cell).
+def cell_versions(changes: DataFrame, n: int, run_length: int = RUN_LENGTH) -> DataFrame:
+    """The ``n`` topmost values of each cell when a delete removes only the newest one: KEY, version, value, seq.
 
-    With s = +1 for a put and -1 for a delete, the stack height after change i
-    is d_i = S_i - min(0, min_{j<=i} S_j) for the running sum S (a delete on an
-    empty stack does nothing). A put survives when the height never drops
-    below its own level afterwards; the newest survivor is the top of the stack.
-    Cells without any delete skip the ordered pass.
+    Each cell is a stack of values; a delete on an empty stack does nothing. The history of a cell is cut into runs of
+    ``run_length`` consecutive seqs, so that a busy cell spreads over many tasks. Whatever came before, a run pops some values
+    from below and leaves some of its own on top. These two numbers per run say how many of its values later runs leave, and how
+    many lie above them, which places every value without going through the history in one piece.
     """
-    has_delete = changes.groupBy(*KEY).agg(F.max(F.col("op") == "delete").alias("_any_delete"))
-    tagged = changes.join(has_delete, KEY)
-    simple = current_cells(tagged.filter(~F.col("_any_delete")).drop("_any_delete"))
-    mixed = tagged.filter(F.col("_any_delete")).drop("_any_delete")
-    order = Window.partitionBy(*KEY).orderBy("seq")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = order.rowsBetween(1, Window.unboundedFollowing)
+    run = [*KEY, "run"]
     step = F.when(F.col("op") == "put", 1).otherwise(-1)
-    with_sum = mixed.withColumn("_s", F.sum(step).over(upto))
-    with_height = with_sum.withColumn("_d", F.col("_s") - F.least(F.min("_s").over(upto), F.lit(0)))
-    survivors = with_height.withColumn("_later", F.min("_d").over(after)).filter(
-        (F.col("op") == "put") & (F.col("_later").isNull() | (F.col("_later") >= F.col("_d")))
-    )
-    top = survivors.groupBy(*KEY).agg(F.max(F.struct("seq", "value")).alias("w"))
-    return simple.unionByName(top.select(*KEY, F.col("w.value").alias("value"), F.col("w.seq").alias("seq")))
+    upto = Window.partitionBy(*run).orderBy("seq")
+    after = upto.rowsBetween(1, Window.unboundedFollowing)
+    steps = changes.select(*KEY, "seq", "op", "value", F.floor(F.col("seq") / F.lit(run_length)).alias("run"), step.alias("step"))
+    height = F.col("sum") - F.least(F.min("sum").over(upto), F.lit(0))
+    placed = steps.withColumn("sum", F.sum("step").over(upto)).withColumn("level", height).withColumn("lowest_after", F.min("level").over(after))
+    own = placed.filter((F.col("op") == "put") & (F.coalesce("lowest_after", F.col("level")) >= F.col("level")))
+
+    runs = placed.groupBy(*run).agg(F.sum("step").alias("total"), F.least(F.min("sum"), F.lit(0)).alias("popped"))
+    order = Window.partitionBy(*KEY).orderBy("run")
+    later = order.rowsBetween(1, Window.unboundedFollowing)
+    runs = runs.withColumn("end", F.sum("total").over(order)).withColumn("low", F.col("end") - F.col("total") + F.col("popped"))
+    taken = F.greatest(F.col("end") - F.min("low").over(later), F.lit(0))
+    runs = runs.withColumn("left", F.greatest(F.col("total") - F.col("popped") - F.coalesce(taken, F.lit(0)), F.lit(0)))
+    runs = runs.withColumn("above", F.coalesce(F.sum("left").over(later), F.lit(0))).filter((F.col("left") > 0) & (F.col("above") < n))
+
+    version = F.col("above") + F.col("left") - F.col("level") + 1
+    found = own.join(runs.select(*run, "left", "above"), run).filter(F.col("level") <= F.col("left"))
+    return found.select(*KEY, version.cast("int").alias("version"), "value", "seq").filter(F.col("version") <= n)
+
+
+def current_cells_with_history(changes: DataFrame, run_length: int = RUN_LENGTH) -> DataFrame:
+    """Cells when a delete removes only the newest version, so that an older value shows again: KEY, value, seq."""
+    return cell_versions(changes, 1, run_length).select(*KEY, "value", "seq")
+
+
+def changes_between(changes: DataFrame, from_seq: int, to_seq: int) -> DataFrame:
+    """Cells that differ between two points of the log: KEY, change ('added', 'removed' or 'changed'), old_value, new_value.
+
+    Both states come from one aggregation, as the newest change up to either point.
+    """
+
+    def value_at(seq: int) -> Column:
+        newest = F.max(F.when(F.col("seq") <= seq, F.struct("seq", "op", "value")))
+        return F.when(newest["op"] == "put", newest["value"])
+
+    states = changes.filter(F.col("seq") <= max(from_seq, to_seq)).groupBy(*KEY).agg(value_at(from_seq).alias("old_value"), value_at(to_seq).alias("new_value"))
+    change = F.when(F.col("old_value").isNull(), "added").when(F.col("new_value").isNull(), "removed").otherwise("changed")
+    return states.filter(~F.col("old_value").eqNullSafe(F.col("new_value"))).select(*KEY, change.alias("change"), "old_value", "new_value")
 
 
 def family_sizes(current: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from quarry.operators import cells as C
 from quarry.operators.quantiles import lower_median
 from quarry.plans.cell_store import CellStore
 from quarry.plans.versioned import VersionedTable
-from quarry.session import new_run_dir
+from quarry.session import new_run_dir, saved
 from quarry.sources.tables import read_table
 
 STUDENTS = "campus:students"
@@ -46,6 +47,11 @@ def cell_current_with_history(spark: SparkSession, tables_dir: str) -> DataFrame
     return C.current_cells_with_history(_accepted(spark, tables_dir))
 
 
+def cell_versions(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """The last ``n`` values of every cell with the seq that wrote them, version 1 being the current one."""
+    return C.cell_versions(_accepted(spark, tables_dir), n)
+
+
 QUARANTINE_SCHEMA = (
     "batch_id long, seq long, table_name string, row_key string, family string, qualifier string, op string, value string, reasons array<string>"
 )
@@ -99,6 +105,19 @@ def cell_state_as_of(spark: SparkSession, tables_dir: str, as_of_seq: int | None
     return C.current_cells(accepted.filter(F.col("seq") <= F.lit(as_of_seq)))
 
 
+def cell_changes_between(spark: SparkSession, tables_dir: str, from_seq: int | None = None, to_seq: int | None = None) -> DataFrame:
+    """What to add, remove and change in a copy of the cells made at ``from_seq`` to bring it to ``to_seq``.
+
+    The defaults are the lower median of the log's distinct seqs and its greatest seq.
+    """
+    log = _log(spark, tables_dir)
+    if from_seq is None:
+        from_seq = lower_median(log, "seq")
+    if to_seq is None:
+        to_seq = log.agg(F.max("seq")).first()[0]
+    return C.changes_between(_accepted(spark, tables_dir), from_seq or 0, to_seq or 0)
+
+
 COMPACTED_SCHEMA = "table_name string, row_key string, family string, qualifier string, seq long, op string, value string"
 
 
@@ -160,26 +179,21 @@ def cell_table_create(spark: SparkSession, tables_dir: str, store: CellStore | N
 def apply_change_log(store: CellStore, log: DataFrame, tables: DataFrame) -> DataFrame:
     """Validate the log batch by batch, append accepted changes, quarantine rejected batches.
 
-    The checked log is written once to the store folder so validation runs a
-    single time and later steps read a short lineage. Appends skip seqs already
+    The checked log and its accepted changes are written once, so validation runs a
+    single time and later steps read finished files; one job resolves the cells of all tables. Appends skip seqs already
     in a table, so re-running over the same log leaves the tables unchanged.
     Returns per declared table: good_batches, bad_batches, changes, cells.
     """
     spark = store.spark
-    staged = f"{store.root}/staging/{uuid.uuid4().hex}"
-    C.checked_changes(log, tables).write.partitionBy("table_name").parquet(staged)
-    checked = spark.read.parquet(staged)
+    checked = saved(C.checked_changes(log, tables), "checked-changes")
     quarantine(spark, checked, f"{store.root}/quarantine")
-    accepted = C.accepted_changes(checked)
-    names = [r[0] for r in tables.select("table_name").collect()]
-    current = []
-    for name in names:
-        store.create_table(name, list(tables.filter(F.col("table_name") == name).first()["families"]))
-        store.append(name, accepted.filter(F.col("table_name") == name))
-        cells = C.current_cells(store.log(name).select(*C.CHANGE_COLS))
-        path = f"{store.root}/current/{uuid.uuid4().hex}"
-        cells.write.parquet(path)
-        current.append(spark.read.parquet(path))
+    accepted = saved(C.accepted_changes(checked), "accepted-changes")
+    logs = []
+    for table in tables.select("table_name", "families").collect():
+        store.create_table(table["table_name"], list(table["families"]))
+        store.append(table["table_name"], accepted.filter(F.col("table_name") == table["table_name"]))
+        logs.append(store.log(table["table_name"]).select(*C.CHANGE_COLS))
+    current = saved(C.current_cells(reduce(DataFrame.unionByName, logs, accepted.limit(0))), "current-cells")
     bad = C.bad_batches(checked).withColumn("_bad", F.lit(True))
     per_table = (
         checked.join(bad, "batch_id", "left")
@@ -190,10 +204,7 @@ def apply_change_log(store: CellStore, log: DataFrame, tables: DataFrame) -> Dat
             F.count_distinct(F.when(F.col("_bad").isNull(), F.col("seq"))).alias("changes"),
         )
     )
-    cell_counts = current[0]
-    for df in current[1:]:
-        cell_counts = cell_counts.unionByName(df)
-    cell_counts = cell_counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("cells"))
+    cell_counts = current.groupBy("table_name").agg(F.count(F.lit(1)).alias("cells"))
     report = tables.select("table_name").join(per_table, "table_name", "left").join(cell_counts, "table_name", "left")
     return report.select(
         "table_name",
@@ -205,6 +216,36 @@ def cell_batch_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_change_log(fresh_store(spark, "cells"), _log(spark, tables_dir), _tables(spark, tables_dir))
 
 
+def _stored_table(spark: SparkSession, tables_dir: str, table_name: str, changes: DataFrame) -> CellStore:
+    """A new store in which the declared table ``table_name`` holds ``changes``."""
+    declared = _tables(spark, tables_dir).filter(F.col("table_name") == table_name).first()
+    store = fresh_store(spark, "cells")
+    store.create_table(table_name, list(declared["families"]) if declared else [])
+    store.append(table_name, saved(changes.filter(F.col("table_name") == table_name), "table-changes"))
+    return store
+
+
+def cell_scan_range(spark: SparkSession, tables_dir: str, table_name: str = STUDENTS, start: str | None = "N", stop: str | None = "\u00c9") -> DataFrame:
+    """Store the accepted changes of one table and scan its cells from row key ``start`` up to but not including ``stop``."""
+    return _stored_table(spark, tables_dir, table_name, _accepted(spark, tables_dir)).scan(table_name, start, stop)
+
+
+def delete_cells(store: CellStore, table_name: str, cells: DataFrame) -> DataFrame:
+    """Delete the listed cells from a stored table, make sure that none is left, and scan the rest."""
+    store.delete(table_name, cells)
+    if not store.get(table_name, cells).isEmpty():
+        raise RuntimeError(f"{table_name} still holds cells that were deleted")
+    return store.scan(table_name)
+
+
+def cell_delete_student_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the students' current cells, delete the student id of everyone in the records, and return what remains in scan order."""
+    current = cell_current_state(spark, tables_dir).withColumns({"batch_id": F.lit(None).cast("long"), "op": F.lit("put")})
+    store = _stored_table(spark, tables_dir, STUDENTS, current)
+    names = read_table(spark, tables_dir, "student_records").select(F.col("name").alias("row_key"))
+    return delete_cells(store, STUDENTS, names.withColumns({"family": F.lit("info"), "qualifier": F.lit("student_id")}))
+
+
 def load_records(store: CellStore, records: DataFrame, table_name: str = STUDENTS) -> None:
     """Write each record as one cell per non-NULL attribute, later student ids winning."""
     store.create_table(table_name, sorted(set(STUDENT_FAMILIES.values())))

@@ -57,7 +57,7 @@ SELECT t.table_name, coalesce(p.good_batches, 0) AS good_batches, coalesce(p.bad
 FROM cell_tables t LEFT JOIN per p ON p.table_name = t.table_name LEFT JOIN cells c ON c.table_name = t.table_name
 """)
 
-CURRENT_CELLS_WITH_HISTORY_SQL = "WITH RECURSIVE " + _CHECKED + f"""
+_HISTORY = "WITH RECURSIVE " + _CHECKED + f"""
 , steps AS (
     SELECT {_KEY}, seq, op, value, row_number() OVER (PARTITION BY {_KEY} ORDER BY seq) AS i FROM accepted
 ),
@@ -77,7 +77,12 @@ final AS (
         SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY i DESC) AS rn FROM walk
     ) WHERE rn = 1
 )
-SELECT {_KEY}, stack[len(stack)].v AS value, stack[len(stack)].s AS seq FROM final WHERE len(stack) > 0
+"""
+CURRENT_CELLS_WITH_HISTORY_SQL = _HISTORY + f"SELECT {_KEY}, stack[len(stack)].v AS value, stack[len(stack)].s AS seq FROM final WHERE len(stack) > 0"
+
+LAST_THREE_VERSIONS_SQL = _HISTORY + f"""
+SELECT {_KEY}, CAST(version AS INTEGER) AS version, stack[len(stack) + 1 - version].v AS value, stack[len(stack) + 1 - version].s AS seq
+FROM final, range(1, 4) AS versions(version) WHERE version <= len(stack)
 """
 
 STUDENT_ID_LOOKUP_SQL = _with("""
@@ -91,6 +96,19 @@ SELECT row_key, family, qualifier, value FROM current WHERE table_name = 'campus
 ORDER BY row_key, family, qualifier
 """)
 
+STUDENT_TABLE_RANGE_SQL = _with("""
+SELECT row_key, family, qualifier, value FROM current
+WHERE table_name = 'campus:students' AND encode(row_key) >= encode('N') AND encode(row_key) < encode('\u00c9')
+ORDER BY row_key, family, qualifier
+""")
+
+STUDENT_TABLE_WITHOUT_IDS_SQL = _with("""
+SELECT row_key, family, qualifier, value FROM current
+WHERE table_name = 'campus:students'
+  AND NOT (family = 'info' AND qualifier = 'student_id' AND row_key IN (SELECT name FROM student_records))
+ORDER BY row_key, family, qualifier
+""")
+
 FAMILY_SIZES_SQL = _with("""
 SELECT table_name, family, count(*) AS cells, count(DISTINCT row_key) AS rows, CAST(sum(strlen(value)) AS BIGINT) AS value_bytes
 FROM current GROUP BY table_name, family
@@ -106,6 +124,14 @@ STATE_AT_LOWER_MEDIAN_SQL = "WITH " + _CHECKED.replace(
     "WHERE rn = (n + 1) // 2)),\nnewest AS ("
 ).replace("FROM accepted\n    ) WHERE rn = 1", "FROM cut\n    ) WHERE rn = 1") + "SELECT * FROM current"
 
+CHANGED_SINCE_LOWER_MEDIAN_SQL = f"""
+WITH earlier AS ({STATE_AT_LOWER_MEDIAN_SQL}), later AS ({CURRENT_CELLS_SQL})
+SELECT table_name, row_key, family, qualifier,
+       CASE WHEN e.seq IS NULL THEN 'added' WHEN l.seq IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       e.value AS old_value, l.value AS new_value
+FROM earlier e FULL JOIN later l USING ({_KEY}) WHERE e.value IS DISTINCT FROM l.value
+"""
+
 _STUDENT_CELLS = """
 records AS (SELECT DISTINCT name, student_id, class, understanding, programming FROM student_records),
 cells AS (

@@ -3,7 +3,8 @@
 A namespace is a database and a cell table ``namespace:table`` is a managed
 Parquet table holding the table's change log, partitioned by family so that
 family filters prune files. The declared families live in the table
-properties. Writes append whole DataFrames of changes; reads resolve the log
+properties. Writes append whole DataFrames of changes as files sorted by row key, so
+that gets and scans of a key range skip most files; reads resolve the log
 (see :mod:`quarry.operators.cells`). An optional database prefix keeps several
 independent stores apart in one catalog (for example one per environment).
 """
@@ -15,6 +16,10 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import cells as C
+from quarry.session import saved
+
+CELL = ["row_key", "family", "qualifier"]
 FAMILIES_PROPERTY = "cells.families"
 LOG_COLUMNS = "seq BIGINT, batch_id BIGINT, row_key STRING, qualifier STRING, value STRING, op STRING, family STRING"
 LOG_ORDER = ["seq", "batch_id", "row_key", "qualifier", "value", "op", "family"]
@@ -94,8 +99,35 @@ class CellStore:
         if undeclared:
             raise ValueError(f"{table_name} has no family {undeclared[0]!r}")
         fresh = changes.join(self.spark.table(self.ident(table_name)).select("seq"), "seq", "left_anti")
-        fresh.select(*LOG_ORDER).write.insertInto(self.ident(table_name))
+        placed = fresh.select(*LOG_ORDER).repartitionByRange("family", "row_key").sortWithinPartitions("family", "row_key", "qualifier", "seq")
+        placed.write.insertInto(self.ident(table_name))
 
     def next_seq(self, table_name: str) -> int:
         found = self.spark.table(self.ident(table_name)).agg(F.max("seq")).first()[0]
         return 0 if found is None else found + 1
+
+    def scan(self, table_name: str, start: str | None = None, stop: str | None = None) -> DataFrame:
+        """The current cells from row key ``start`` up to but not including ``stop``, in row, family and qualifier order.
+
+        Keys compare by their UTF-8 bytes. An empty or missing bound is none. Both bounds reach the files, which are sorted by row key.
+        """
+        log = self.log(table_name)
+        if start:
+            log = log.filter(F.col("row_key") >= start)
+        if stop:
+            log = log.filter(F.col("row_key") < stop)
+        return C.scan(C.current_cells(log), table_name)
+
+    def get(self, table_name: str, cells: DataFrame) -> DataFrame:
+        """The current values of the listed cells (row_key, family, qualifier); absent cells give no row."""
+        listed = self.log(table_name).join(cells.select(*CELL).distinct(), CELL, "left_semi")
+        return C.current_cells(listed).select(*CELL, "value", "seq")
+
+    def delete(self, table_name: str, cells: DataFrame) -> None:
+        """Delete the listed cells (row_key, family, qualifier); no older value shows again.
+
+        Writes one tombstone per listed cell that has a value, all under one new seq, so deleting twice changes nothing.
+        """
+        empty = {"batch_id": F.lit(None).cast("long"), "value": F.lit(None).cast("string"), "op": F.lit("delete")}
+        gone = self.get(table_name, cells).withColumns({"seq": F.lit(self.next_seq(table_name)).cast("long"), **empty})
+        self.append(table_name, saved(gone.select(*LOG_ORDER), "deleted-cells"))

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import itertools
+import random
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.operators import cells as C
 from quarry.plans.cell_jobs import (
-    QUARANTINE_SCHEMA, STUDENTS, apply_change_log, cell_table_create, compact_log, create_cell_tables, load_records, namespace_create,
+    QUARANTINE_SCHEMA, STUDENTS, apply_change_log, cell_table_create, compact_log, create_cell_tables, delete_cells, load_records, namespace_create,
 )
 from quarry.plans.cell_store import CellStore
 from quarry.plans.versioned import VersionedTable
@@ -67,6 +69,52 @@ def test_history_matches_stack_model_on_all_short_sequences(spark):
     assert resolve(C.current_cells_with_history(df)) == {i: v for i, s in enumerate(seqs) if (v := stack_model(s))}
 
 
+def test_versions_of_a_busy_cell_match_a_stack_in_runs_of_any_length(spark):
+    rng = random.Random(4)
+    seqs = [["put" if rng.random() < share else "delete" for _ in range(n)] for share, n in ((0.6, 3000), (0.5, 60), (0.3, 60), (0.9, 40), (1, 5), (0, 5))]
+    rows = [(i * 10_000 + j, 0, "ns:t", f"r{i}", "f", "q", f"v{j}" if op == "put" else None, op) for i, ops in enumerate(seqs) for j, op in enumerate(ops)]
+    want = set()
+    for i, ops in enumerate(seqs):
+        stack = []
+        for j, op in enumerate(ops):
+            stack = [*stack, j] if op == "put" else stack[:-1]
+        want |= {(f"r{i}", version, f"v{j}", i * 10_000 + j) for version, j in enumerate(reversed(stack[-4:]), 1)}
+    df = spark.createDataFrame(rows, CHANGE)
+    for length in (3, 50, 1_000_000):
+        found = C.cell_versions(df, 4, length).select("row_key", "version", "value", "seq")
+        assert {tuple(r) for r in found.collect()} == want
+
+
+def test_differences_lead_from_one_state_to_the_other(spark):
+    df = changes_for(spark, [["put a", "put b"], ["put a", "delete"], ["delete", "put a"], ["put a", "put a"], ["put a", "put b", "delete", "put a"]])
+    df = df.withColumn("seq", F.col("seq") % 100)
+    for a, b in itertools.product(range(-1, 4), repeat=2):
+        before, after = (resolve(C.current_cells(df.filter(F.col("seq") <= s))) for s in (a, b))
+        rows = C.changes_between(df, a, b).collect()
+        assert all((r.change == "added") == (r.old_value is None) and (r.change == "removed") == (r.new_value is None) for r in rows)
+        assert before | {int(r.row_key[1:]): r.new_value for r in rows} == {i: after.get(i) for i in before | after}
+        assert len(rows) == sum(before.get(i) != after.get(i) for i in before | after)
+
+
+def test_deleted_cells_stay_away_and_scans_skip_files(spark, scratch):
+    s = store(spark, scratch)
+    s.create_table("ns:t", ["f"])
+    rows = [(i, 0, f"k{i % 500:03}", "f", "q", f"v{i}", "put") for i in range(1000)]
+    s.append("ns:t", spark.createDataFrame(rows, "seq long, batch_id long, row_key string, family string, qualifier string, value string, op string"))
+    cells = spark.createDataFrame([("k001", "f", "q"), ("k001", "f", "q"), ("k499", "f", "q"), ("none", "f", "q")], "row_key string, family string, qualifier string")
+    left = delete_cells(s, "ns:t", cells)
+    assert [r.row_key for r in left.collect()] == [f"k{i:03}" for i in range(500) if i not in (1, 499)]
+    changes = s.log("ns:t").count()
+    assert changes == 1002
+    s.delete("ns:t", cells)
+    assert s.log("ns:t").count() == changes
+    found = s.scan("ns:t", "k0005", "k003")
+    assert [(r.row_key, r.value) for r in found.collect()] == [("k002", "v502")]
+    assert [s.scan("ns:t", *bounds).count() for bounds in ((None, ""), ("k490", None), ("k003", "k003"), ("k4", "k3"))] == [498, 9, 0, 0]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(row_key,k0005)" in plan and "LessThan(row_key,k003)" in plan
+
+
 def store(spark, scratch):
     return CellStore(spark, scratch, prefix=f"t{uuid.uuid4().hex[:8]}_")
 

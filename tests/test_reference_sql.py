@@ -61,6 +61,10 @@ PAIRS = [
     (cell_jobs.cell_counts_per_family, cell_sql.FAMILY_SIZES_SQL),
     (cell_jobs.cell_log_compaction, cell_sql.COMPACTED_LOG_SQL),
     (cell_jobs.cell_state_as_of, cell_sql.STATE_AT_LOWER_MEDIAN_SQL),
+    (cell_jobs.cell_versions, cell_sql.LAST_THREE_VERSIONS_SQL),
+    (cell_jobs.cell_changes_between, cell_sql.CHANGED_SINCE_LOWER_MEDIAN_SQL),
+    (cell_jobs.cell_scan_range, cell_sql.STUDENT_TABLE_RANGE_SQL),
+    (cell_jobs.cell_delete_student_ids, cell_sql.STUDENT_TABLE_WITHOUT_IDS_SQL),
     (cell_jobs.student_load_scan, cell_sql.STUDENT_RECORD_CELLS_SQL),
     (cell_jobs.student_scores_view, cell_sql.STUDENT_SCORES_SQL),
     (cell_jobs.class_score_averages, cell_sql.CLASS_AVERAGES_SQL),
@@ -68,7 +72,7 @@ PAIRS = [
     (cell_jobs.cell_table_create, cell_sql.NEW_TABLES_SQL),
 ]
 
-ORDERED = {traffic_jobs.traffic_report, cell_jobs.cell_scan_ordered, cell_jobs.student_load_scan}
+ORDERED = {traffic_jobs.traffic_report, cell_jobs.cell_scan_ordered, cell_jobs.cell_scan_range, cell_jobs.cell_delete_student_ids, cell_jobs.student_load_scan}
 
 
 @pytest.mark.parametrize("job,sql", PAIRS, ids=[p[0].__name__ for p in PAIRS])
