@@ -307,6 +307,14 @@ def genre_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     ).select("genre", "total", mean_of().alias("avgrate"), "movies")
 
 
+def user_genre_profile(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per user and genre: ratings (those without a value included) and the mean of the values."""
+    per_pair = reduce_ratings(ratings, "userid", "movieid")
+    return sum_reduced(per_pair.join(movie_genres(movies), "movieid"), "userid", "genre").select(
+        "userid", "genre", F.col("total").alias("ratings"), mean_of().alias("avgrate")
+    )
+
+
 def top_movies_per_genre(movies: DataFrame, ratings: DataFrame, more_than: int = 50, k: int = 10) -> DataFrame:
     per_movie = reduce_ratings(ratings, "movieid")
     pairs = sum_reduced(per_movie.join(movie_genres(movies), "movieid"), "genre", "movieid")

@@ -68,14 +68,14 @@ def valid_records(log: DataFrame) -> DataFrame:
     )
 
 
-def rejects(log: DataFrame) -> DataFrame:
-    """Rejected rows, copies included: line_id, line, bad_field ('up' if the up counter fails)."""
-    parts = log.select("line_id", "line", line_fields(F.col("line")).alias("_f"))
+def rejects(log: DataFrame, name: str = "line_id") -> DataFrame:
+    """Rejected rows, copies included: the column ``name``, line, bad_field ('up' if the up counter fails)."""
+    parts = log.select(name, "line", line_fields(F.col("line")).alias("_f"))
     f = F.col("_f")
     up = strict_long(F.get(f, UP))
     down = strict_long(F.get(f, DOWN))
     return parts.filter((F.size(f) >= MIN_FIELDS) & (up.isNull() | down.isNull())).select(
-        "line_id", "line", F.when(up.isNull(), F.lit("up")).otherwise(F.lit("down")).alias("bad_field")
+        name, "line", F.when(up.isNull(), F.lit("up")).otherwise(F.lit("down")).alias("bad_field")
     )
 
 
@@ -198,6 +198,40 @@ def daily_phone_totals(lines: DataFrame) -> DataFrame:
     return g.select("phone", "day", "lines", "up", "down", (F.col("up") + F.col("down")).alias("total"))
 
 
+def usage_spikes(daily: DataFrame, days: int = 7, factor: int = 3) -> DataFrame:
+    """Days on which a phone moved more than ``factor`` times its usual total, from rows of :func:`daily_phone_totals`.
+
+    (phone, day, total, earlier_days, usual_total, ratio). Usual is the mean over the phone's rows of the ``days`` calendar days
+    before; days without a row are skipped. Totals are compared as whole numbers, so an exact multiple is no spike.
+    """
+    number = F.unix_date("day")
+    earlier = Window.partitionBy("phone").orderBy(number).rangeBetween(-days, -1)
+    seen = daily.select("phone", "day", "total", F.count(F.lit(1)).over(earlier).alias("earlier_days"), F.sum(F.col("total").cast("decimal(28,0)")).over(earlier).alias("moved"))
+    spikes = seen.filter((F.col("moved") > 0) & (F.col("total").cast("decimal(28,0)") * F.col("earlier_days") > F.col("moved") * factor))
+    usual = F.col("moved").cast("double") / F.col("earlier_days")
+    return spikes.select("phone", "day", "total", "earlier_days", usual.alias("usual_total"), (F.col("total") / usual).alias("ratio"))
+
+
+def first_and_last_seen(lines: DataFrame) -> DataFrame:
+    """Per phone the first and last event time and the number of lines, from distinct valid lines with event_ms."""
+    g = lines.groupBy("phone").agg(F.min("event_ms").alias("a"), F.max("event_ms").alias("b"), F.count(F.lit(1)).alias("lines"))
+    return g.select("phone", F.timestamp_millis("a").alias("first_time"), F.timestamp_millis("b").alias("last_time"), "lines")
+
+
+def typed_lines(log: DataFrame) -> DataFrame:
+    """Every field of the valid lines of (source, line), copies included.
+
+    (source, event_time, phone, access_point, client_ip, host, site_type, up_packets, down_packets, up, down, status). Fields that cannot be read are NULL; the status is text without a trailing CR.
+    """
+    texts = {"access_point": 2, "client_ip": 3, "host": HOST, "site_type": SITE_TYPE}
+    c = classify(log, keep=("source",), fields={"_t0": 0, **texts, "_up_packets": 6, "_down_packets": 7, "_code": STATUS})
+    return c.filter(F.col("status") == "valid").select(
+        "source", F.timestamp_millis(epoch_ms_from_digits(F.col("_t0"))).alias("event_time"), "phone", *texts,
+        strict_long(F.col("_up_packets")).alias("up_packets"), strict_long(F.col("_down_packets")).alias("down_packets"),
+        "up", "down", F.regexp_replace("_code", "\r\\z", "").alias("status"),
+    )
+
+
 def late_lines(log: DataFrame, threshold_ms: int = 3_600_000) -> DataFrame:
     """Non-short lines, each once, received more than ``threshold_ms`` after their event time."""
     c = classify(log, keep=("line_id", "received_at"), fields={"_t0": 0}).filter(F.col("status") != "short")

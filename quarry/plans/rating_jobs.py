@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.timecols import utc_day_from_seconds
 from quarry.operators import ratings as R
 from quarry.plans.versioned import VersionedTable
 from quarry.session import new_run_dir
@@ -112,6 +113,34 @@ def rating_files_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_rating_files(spark, tables_dir, database)
 
 
+def build_rating_facts(users: DataFrame, movies: DataFrame, ratings: DataFrame, path: str) -> DataFrame:
+    """Join parsed ratings to their users and movies, write the wide table to ``path`` split by year, and return it.
+
+    Ratings of unknown users or movies drop out; a user or movie that is listed twice gives a row for each listing. The rows
+    replace what an earlier build wrote.
+    """
+    wide = (
+        ratings.withColumnRenamed("line_id", "rating_line_id")
+        .join(users.withColumnRenamed("line_id", "user_line_id"), "userid")
+        .join(movies.withColumnRenamed("line_id", "movie_line_id"), "movieid")
+        .select(
+            "rating_line_id", "user_line_id", "movie_line_id", "userid", "sex", "age", "occupation", "zipcode", "movieid", "moviename", "movietype",
+            "rate", "times", F.year(utc_day_from_seconds(F.col("times"))).alias("year"),
+        )
+    )
+    wide.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path)
+    return users.sparkSession.read.schema(wide.schema).parquet(path)
+
+
+def rating_facts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_rating_facts(*_umr(spark, tables_dir), f"{new_run_dir(spark, 'rating-facts')}/facts")
+
+
+def ratings_user_genre_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's number of ratings and mean rating per genre."""
+    return R.user_genre_profile(movies_of(spark, tables_dir), ratings_of(spark, tables_dir))
+
+
 # -- star-join questions ---------------------------------------------------------------
 
 def avg_rating_by_age(spark: SparkSession, tables_dir: str, movie_id=2116) -> DataFrame:

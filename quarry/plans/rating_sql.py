@@ -186,6 +186,18 @@ SELECT g.genre, count(*) AS total, avg(r.rate) AS avgrate, count(DISTINCT g.movi
 FROM ratings r JOIN genres g ON g.movieid = r.movieid GROUP BY g.genre
 """)
 
+USER_GENRE_PROFILE_SQL = _with("""
+SELECT r.userid, g.genre, count(*) AS ratings, avg(r.rate) AS avgrate
+FROM ratings r JOIN genres g ON g.movieid = r.movieid WHERE r.userid IS NOT NULL GROUP BY 1, 2
+""")
+
+WIDE_RATINGS_SQL = _with("""
+SELECT r.line_id AS rating_line_id, u.line_id AS user_line_id, m.line_id AS movie_line_id, r.userid, u.sex, u.age, u.occupation, u.zipcode,
+       r.movieid, m.moviename, m.movietype, r.rate, r.times,
+       CAST(year(make_timestamp(CAST(r.times AS BIGINT) * 1000000)) AS INTEGER) AS year
+FROM ratings r JOIN users u ON u.userid = r.userid JOIN movies m ON m.movieid = r.movieid
+""")
+
 TOP_MOVIES_PER_GENRE_SQL = _with("""
 SELECT genre, rank, movieid, avgrate, total FROM (
     SELECT g.genre, g.movieid, avg(r.rate) AS avgrate, count(*) AS total,

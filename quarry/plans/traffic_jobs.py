@@ -8,15 +8,15 @@ folder inside the shared work folder and return what they read back.
 from __future__ import annotations
 
 from datetime import date
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.timecols import MS_PER_DAY, utc_day_from_timestamp
+from quarry.functions.timecols import MS_PER_DAY, utc_day_from_ms, utc_day_from_timestamp
 from quarry.operators import traffic as T
 from quarry.operators.sessions import gap_sessions
-from quarry.plans.versioned import VersionedTable, read_extras
-from quarry.session import new_run_dir
+from quarry.session import new_run_dir, saved
 from quarry.sources.tables import read_table
 from quarry.sources.textsink import write_tab_separated
 
@@ -131,37 +131,66 @@ def traffic_approx_line_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return T.approx_line_quantiles(_log(spark, tables_dir, "line_id", "line"))
 
 
-# -- daily deliveries merged into a keyed (phone, day) table ------------------
+def traffic_phone_first_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.first_and_last_seen(T.unique_valid_lines(_log(spark, tables_dir, "line_id", "line"), event_time=True))
 
-DAILY_SCHEMA = "phone string, day date, lines long, up long, down long, total long"
 
+def traffic_usage_spikes(spark: SparkSession, tables_dir: str, days: int = 7, factor: int = 3) -> DataFrame:
+    return T.usage_spikes(traffic_daily_phone_totals(spark, tables_dir), days, factor)
 
-def merge_delivery(table: VersionedTable, tag: str, delivery: DataFrame) -> bool:
-    """Merge one delivery's lines into the (phone, day) table; False if it brings no new lines.
 
-    ``delivery`` holds raw log rows (line_id, line). Line ids merged by any
-    earlier delivery are removed with an anti-join before the sums, so a line
-    counts once whichever delivery brings it. The delivery's new lines are
-    written once, as the commit's side folder, and both the sums and later
-    deliveries' id checks read that folder.
+# -- folders of log text files --------------------------------------------------
+
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(source, line) for every line of the text files below ``folder``; ``source`` is the file's path inside it.
+
+    Only a newline ends a line, so a carriage return stays in its line.
     """
-    spark = delivery.sparkSession
-    seen = read_extras(spark, table, "line_id long")
-    consumed = table.new_folder("extra")
-    T.unique_valid_lines(delivery, event_time=True).join(seen, "line_id", "left_anti").write.parquet(consumed)
-    fresh = spark.read.parquet(consumed)
-    if fresh.isEmpty():
-        return False
-    delta = T.daily_phone_totals(fresh)
-    merged = (
-        table.current()
-        .unionByName(delta)
-        .groupBy("phone", "day")
-        .agg(F.sum("lines").alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
-        .withColumn("total", F.col("up") + F.col("down"))
-    )
-    table.commit(tag, merged, extra_path=consumed)
-    return True
+    root = urlparse(folder).path.rstrip("/") + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    inside = F.substring(path, F.instr(path, root) + len(root), F.length(path))
+    return spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder).select(inside.alias("source"), F.col("value").alias("line"))
+
+
+def load_log_files(spark: SparkSession, folder: str, table_dir: str) -> DataFrame:
+    """Load a folder of log files into the typed table at ``table_dir`` and return the table.
+
+    The table is split by the folder that a file lies in. Each load replaces the parts of the folders that it reads and leaves all
+    others, so loading twice changes nothing. Rejected lines go to a table beside it, with the counter at fault; short lines are dropped.
+    """
+    log = read_log_files(spark, folder)
+    part = F.regexp_extract("source", "^(.*)/", 1).alias("folder")
+    for name, rows in (("lines", T.typed_lines(log)), ("rejects", T.rejects(log, "source"))):
+        replacing = rows.select("*", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replacing.partitionBy("folder").parquet(f"{table_dir}/{name}")
+    typed = T.typed_lines(log)
+    return spark.read.schema(typed.withColumn("folder", F.lit("")).schema).parquet(f"{table_dir}/lines").select(*typed.columns)
+
+
+# -- daily deliveries merged into a table keyed by phone and day ----------------
+
+MERGED_SCHEMA = "line_id long, phone string, up long, down long, day_number int"
+DAILY_SCHEMA = "phone string, lines long, up long, down long, total long, day_number int"
+
+
+def merge_delivery(spark: SparkSession, state_dir: str, delivery: DataFrame) -> None:
+    """Merge one delivery's raw rows (line_id, line) into the daily totals below ``state_dir``.
+
+    Lines not merged before are added to a table of lines that is split by day of event time. Then the totals of the days
+    that the delivery touches are summed from it and replace those days' parts; other days keep their files. The
+    totals always follow from the stored lines, so merging again, or after a stop half-way, leads to the same table.
+    """
+    day = F.unix_date(utc_day_from_ms(F.col("event_ms"))).alias("day_number")
+    found = saved(T.unique_valid_lines(delivery, event_time=True).select("line_id", "phone", "up", "down", day), "delivery")
+    days = [r[0] for r in found.select("day_number").distinct().collect()]
+    lines = f"{state_dir}/lines"
+    found.limit(0).write.mode("append").partitionBy("day_number").parquet(lines)
+    known = spark.read.schema(MERGED_SCHEMA).parquet(lines).filter(F.col("day_number").isin(days)).select("line_id")
+    found.join(known, "line_id", "left_anti").write.mode("append").partitionBy("day_number").parquet(lines)
+    touched = spark.read.schema(MERGED_SCHEMA).parquet(lines).filter(F.col("day_number").isin(days))
+    sums = touched.groupBy("phone", "day_number").agg(F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down"))
+    replacing = sums.withColumn("total", F.col("up") + F.col("down")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replacing.partitionBy("day_number").parquet(f"{state_dir}/totals")
 
 
 def _received_on(day: date) -> Column:
@@ -172,13 +201,12 @@ def _received_on(day: date) -> Column:
 
 
 def apply_deliveries(spark: SparkSession, log: DataFrame, state_dir: str) -> DataFrame:
-    """Merge the log's deliveries (UTC date of received_at) in date order; resumes after a stop."""
-    table = VersionedTable(spark, state_dir, DAILY_SCHEMA)
+    """Merge the log's deliveries (UTC date of received_at) in date order and return phone, day, lines, up, down, total."""
     with_day = log.withColumn("_delivery", utc_day_from_timestamp(F.col("received_at")))
-    days = [r[0] for r in with_day.select("_delivery").distinct().orderBy("_delivery").collect()]
-    for day in days:
-        merge_delivery(table, day.isoformat(), log.filter(_received_on(day)))
-    return table.current()
+    for day in [r[0] for r in with_day.select("_delivery").distinct().orderBy("_delivery").collect()]:
+        merge_delivery(spark, state_dir, log.filter(_received_on(day)))
+    totals = spark.read.schema(DAILY_SCHEMA).parquet(f"{state_dir}/totals")
+    return totals.select("phone", F.date_from_unix_date("day_number").alias("day"), "lines", "up", "down", "total")
 
 
 def traffic_daily_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,6 +124,29 @@ SELECT phone, CAST(epoch_ms(event_ms) AS DATE) AS day, count(*) AS lines,
 FROM unique_valid WHERE event_ms IS NOT NULL GROUP BY 1, 2
 """)
 
+PHONE_FIRST_AND_LAST_SQL = _with("""
+SELECT phone, epoch_ms(min(event_ms)) AS first_time, epoch_ms(max(event_ms)) AS last_time, count(*) AS lines
+FROM unique_valid WHERE event_ms IS NOT NULL GROUP BY phone
+""")
+
+USAGE_SPIKES_SQL = f"""
+WITH daily AS ({DAILY_PHONE_TOTALS_SQL}),
+usual AS (
+    SELECT d.phone, d.day, d.total, count(*) AS earlier_days, sum(e.total) AS moved
+    FROM daily d JOIN daily e ON e.phone = d.phone AND e.day BETWEEN d.day - 7 AND d.day - 1 GROUP BY ALL
+)
+SELECT phone, day, total, earlier_days, moved / earlier_days AS usual_total, total / (moved / earlier_days) AS ratio
+FROM usual WHERE moved > 0 AND total::HUGEINT * earlier_days > 3 * moved
+"""
+
+TYPED_LINES_SQL = _with(r"""
+SELECT source, epoch_ms(event_ms) AS event_time, phone, f[3] AS access_point, f[4] AS client_ip, f[5] AS host, f[6] AS site_type,
+       CASE WHEN regexp_full_match(f[7], '[+-]?[0-9]+') THEN TRY_CAST(f[7] AS BIGINT) END AS up_packets,
+       CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS BIGINT) END AS down_packets,
+       up, down, regexp_replace(f[11], '\r$', '') AS status
+FROM valid
+""")
+
 LATE_LINES_SQL = _with("""
 SELECT DISTINCT line_id, phone, epoch_ms(event_ms) AS event_time, make_timestamp(epoch_us(received_at)) AS received_at,
        epoch_ms(received_at) - event_ms AS delay_ms

@@ -62,7 +62,7 @@ class CellStreamState:
         checked = C.checked_changes(complete, self.tables)
         bad = C.bad_batches(checked).withColumn("_bad", F.lit(True))
         applied = C.accepted_changes(checked).unionByName(known.filter(F.col("good")).select(*C.CHANGE_COLS))
-        C.rejected_rows(checked).write.mode("append").parquet(f"{self.quarantine}/{tag}")
+        C.rejected_rows(checked).write.mode("overwrite").parquet(f"{self.quarantine}/{tag}")
         new_verdicts = checked.select("batch_id").distinct().join(bad, "batch_id", "left").select(
             "batch_id", F.col("_bad").isNull().alias("good")
         )

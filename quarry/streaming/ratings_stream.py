@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.plans.versioned import VersionedTable
 from quarry.sources.delimited import parse_ratings
-from quarry.streaming.sinks import upsert_keys
+from quarry.streaming.sinks import keyed_rows, upsert_keys
 
 LINES_SCHEMA = "line_id long, file string, line string"
 COUNTS_SCHEMA = "movieid int, ratings long, rated long, rate_sum long"
@@ -24,16 +23,15 @@ def run_movie_counts(spark: SparkSession, landing_dir: str, state_dir: str, file
     counts = parsed.groupBy("movieid").agg(
         F.count(F.lit(1)).alias("ratings"), F.count("rate").alias("rated"), F.sum("rate").cast("long").alias("rate_sum")
     )
-    table = VersionedTable(spark, f"{state_dir}/table", COUNTS_SCHEMA)
     query = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(upsert_keys(table, ["movieid"]))
+        .foreachBatch(upsert_keys(f"{state_dir}/table", COUNTS_SCHEMA, ["movieid"]))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    result = VersionedTable(spark, f"{state_dir}/table", COUNTS_SCHEMA).current()
+    result = keyed_rows(spark, f"{state_dir}/table", COUNTS_SCHEMA, ["movieid"])
     return result.withColumn(
         "rate_sum", F.coalesce("rate_sum", F.lit(0)).cast("long")
     ).withColumn("avgrate", F.when(F.col("rated") > 0, F.col("rate_sum") / F.col("rated")))

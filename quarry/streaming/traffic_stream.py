@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.timecols import epoch_ms_from_digits
 from quarry.operators.traffic import classify
-from quarry.plans.versioned import VersionedTable
-from quarry.streaming.sinks import upsert_keys
+from quarry.streaming.sinks import keyed_rows, upsert_keys
 
 LOG_SCHEMA = "line_id long, source string, received_at timestamp, line string"
 TOTALS_SCHEMA = "phone string, lines long, up long, down long, total long"
@@ -37,16 +36,23 @@ def run_phone_totals(spark: SparkSession, landing_dir: str, state_dir: str, file
     sums = unique.groupBy("phone").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down")
     ).withColumn("total", F.col("up") + F.col("down"))
-    table = VersionedTable(spark, f"{state_dir}/table", TOTALS_SCHEMA)
     query = (
         sums.writeStream.outputMode("update")
-        .foreachBatch(upsert_keys(table, ["phone"]))
+        .foreachBatch(upsert_keys(f"{state_dir}/table", TOTALS_SCHEMA, ["phone"]))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return VersionedTable(spark, f"{state_dir}/table", TOTALS_SCHEMA).current()
+    return keyed_rows(spark, f"{state_dir}/table", TOTALS_SCHEMA, ["phone"])
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that a stopped query has not closed yet, from the state it left in its checkpoint."""
+    # Spark numbers stateful operators from the last one, so the aggregation is operator 0.
+    state = spark.read.format("statestore").option("operatorId", 0).load(checkpoint)
+    sums = F.col("value").cast("struct<lines: bigint, up: bigint, down: bigint>")
+    return state.select("key.phone", F.col("key.window.start").alias("window_start"), sums.alias("sums")).select("phone", "window_start", "sums.*")
 
 
 def run_hourly_windows(
@@ -54,9 +60,9 @@ def run_hourly_windows(
 ) -> DataFrame:
     """Per-phone one-hour event-time windows with a watermark ``delay`` behind the newest event.
 
-    Lines older than the watermark are dropped, so a line exactly two hours behind still counts; a window's row is final once
-    the watermark passes its end, after which its state is released. Copies
-    of a line are removed within the watermark.
+    Lines older than the watermark are dropped, so a line exactly two hours behind still counts. Once the watermark passes a window's
+    end, its row is written, once and for good, and its state is released. The result also has the windows that are
+    still open, as they stand. Copies of a line are removed within the watermark.
     """
     c = classify(_source(spark, landing_dir, files_per_batch), fields={"_t0": 0}).filter(F.col("status") == "valid")
     events = c.withColumn("event_time", F.timestamp_millis(epoch_ms_from_digits(F.col("_t0")))).filter(
@@ -66,13 +72,14 @@ def run_hourly_windows(
     windows = unique.groupBy("phone", F.window("event_time", "1 hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("up").alias("up"), F.sum("down").alias("down")
     ).select("phone", F.col("window.start").alias("window_start"), "lines", "up", "down")
-    table = VersionedTable(spark, f"{state_dir}/table", WINDOWS_SCHEMA)
     query = (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(upsert_keys(table, ["phone", "window_start"]))
+        windows.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{state_dir}/closed")
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return VersionedTable(spark, f"{state_dir}/table", WINDOWS_SCHEMA).current()
+    closed = spark.read.schema(WINDOWS_SCHEMA).parquet(f"{state_dir}/closed")
+    return closed.unionByName(open_windows(spark, f"{state_dir}/checkpoint"))

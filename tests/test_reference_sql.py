@@ -22,12 +22,17 @@ PAIRS = [
     (traffic_jobs.traffic_daily_phone_totals, traffic_sql.DAILY_PHONE_TOTALS_SQL),
     (traffic_jobs.traffic_late_lines, traffic_sql.LATE_LINES_SQL),
     (traffic_jobs.traffic_status_counts, traffic_sql.STATUS_COUNTS_SQL),
+    (traffic_jobs.traffic_daily_upsert, traffic_sql.DAILY_PHONE_TOTALS_SQL),
+    (traffic_jobs.traffic_phone_first_last, traffic_sql.PHONE_FIRST_AND_LAST_SQL),
+    (traffic_jobs.traffic_usage_spikes, traffic_sql.USAGE_SPIKES_SQL),
     (traffic_jobs.traffic_sessions, traffic_sql.PHONE_SESSIONS_SQL),
     (rating_jobs.parse_user_lines, rating_sql.PARSED_USERS_SQL),
     (rating_jobs.parse_movie_lines, rating_sql.PARSED_MOVIES_SQL),
     (rating_jobs.parse_rating_lines, rating_sql.PARSED_RATINGS_SQL),
     (rating_jobs.rating_files_rejects, rating_sql.UNCLEAN_LINES_SQL),
     (rating_jobs.rating_files_load, rating_sql.LOADED_ROW_COUNTS_SQL),
+    (rating_jobs.rating_facts_build, rating_sql.WIDE_RATINGS_SQL),
+    (rating_jobs.ratings_user_genre_profile, rating_sql.USER_GENRE_PROFILE_SQL),
     (rating_jobs.avg_rating_by_age, rating_sql.MOVIE_2116_MEAN_BY_AGE_SQL),
     (rating_jobs.avg_rating_by_movie_age, rating_sql.MEAN_BY_MOVIE_AND_AGE_SQL),
     (rating_jobs.top_rated_movies, rating_sql.TOP_TITLES_BY_MEN_SQL),
