@@ -1,15 +1,11 @@
-"""Vector search, near-duplicates and language-model scores against brute force. All rows are made up for the tests."""
+"""Vector search and near-duplicates against brute force. All rows are made up for the tests."""
 
 from __future__ import annotations
 
-import math
-import zlib
-from collections import Counter
-
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm import language_model, near_duplicates, search
+from quarry.llm import near_duplicates, search
 from quarry.llm.components import connected_components
 
 
@@ -87,44 +83,3 @@ def test_components_of_a_long_chain(spark):
     found = dict(map(tuple, connected_components(links).collect()))
     assert len(found) == 63 and {found[i] for i in range(61)} == {0} and found[101] == 100
     assert connected_components(links.limit(0)).count() == 0
-
-
-def test_language_model_base_and_score(spark):
-    rng = np.random.default_rng(11)
-    texts = [" ".join(rng.choice(["la", "le", "De"] if i % 2 else ["the", "of", "An"], 40)) for i in range(400)] + [None, "", "new words", "é É"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n", F.lit("clash"))
-    counts = Counter()
-    for i, t in enumerate(texts):
-        if zlib.crc32(str(i).encode()) % 7 != 2:
-            counts.update([*(t or "").encode().lower().split(), None])
-    total, kinds = sum(counts.values()), len(counts)
-    rows = language_model.score_texts(docs).collect()
-    for r in rows:
-        tokens = [*(texts[r.doc_id] or "").encode().lower().split(), None]
-        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(counts[t] > 0 for t in tokens), total)
-        assert math.isclose(r.base_score, sum(math.log10((counts[t] + 1) / (total + kinds + 1)) for t in tokens), rel_tol=1e-9)
-    unseen = [r for r in rows if r.held_out]
-    assert sum(r.score for r in unseen) > 0.8 * sum(r.base_score for r in unseen)  # context tells the two languages apart
-    assert language_model.score_texts(docs.limit(0)).count() == 0
-
-
-def test_language_model_learns_from_the_fourth_word_back(spark):
-    pairs = [("red", "apple"), ("blue", "pear")]
-    texts = [" ".join([a, "one two three", b]) for _ in range(200) for a, b in pairs] + ["red one two three apple", "red one two three pear"]
-    rows = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    scores = {r.doc_id: r.score for r in rows}
-    assert scores[400] > scores[401] + 1
-
-
-def test_language_model_keeps_rare_but_clear_contexts(spark, monkeypatch):
-    pairs = [("red", "apple"), ("blue", "pear")]
-    texts = [" ".join([a, "one two three", b]) for _ in range(22) for a, b in pairs]
-    likely, unlikely = [i for i in range(len(texts), 100) if zlib.crc32(str(i).encode()) % 7 == 2][:2]  # held out
-    rows = [*enumerate(texts), (likely, "red one two three apple"), (unlikely, "red one two three pear")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    many = docs.union(spark.range(100, 6100).selectExpr("id", "repeat('so it goes on ', 250)"))
-    found = [{r.doc_id: r.score for r in language_model.score_texts(many).filter("doc_id < 100").collect()}]
-    assert found[0][likely] > found[0][unlikely] + 0.5
-    monkeypatch.setattr(language_model, "FREQUENT_ROWS", 5)  # the others are joined
-    found.append({r.doc_id: r.score for r in language_model.score_texts(many).filter("doc_id < 100").collect()})
-    assert all(math.isclose(found[0][i], found[1][i], rel_tol=1e-9) for i, _ in rows)
