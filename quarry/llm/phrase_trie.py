@@ -7,9 +7,9 @@ from collections.abc import Iterator
 
 import numpy as np
 
-MOST_ENTRIES = 1_000_000
+MOST_ENTRIES = 600_000
 BURST = 4096
-WINDOWS_AT_ONCE = 1_000_000
+WINDOWS_AT_ONCE = 500_000
 _LOW = (1 << 32) - 1
 
 
