@@ -29,7 +29,6 @@ from quarry.session import saved, ship_package
 SHINGLE_WORDS = 5
 SIMILAR = 75  # per cent
 COMMON_SHINGLES = 1 << 18
-COMMON_DRAW = 4  # common shingles are counted in every fourth text
 COMMON_LEAST = 4
 LEAST_BITS = 1024
 BITS_PER_SHINGLE = 4  # at least, in the signature of one set
@@ -67,8 +66,7 @@ def _set_ids(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles of passages that many texts share, at most ``COMMON_SHINGLES``, and their counts; they only decide in which order sets are read."""
-    drawn = texts.filter(F.pmod(F.xxhash64("text"), F.lit(COMMON_DRAW)) == 0)
-    counted = counted_codes(drawn, lambda t: shingle_sets(t)[0].view(np.int64)).filter(F.col("n") >= COMMON_LEAST)
+    counted = counted_codes(texts, lambda t: shingle_sets(t)[0].view(np.int64)).filter(F.col("n") >= COMMON_LEAST)
     table = saved(counted.orderBy(F.desc("n"), "code").limit(COMMON_SHINGLES), "common-shingles").toArrow()
     codes = table["code"].to_numpy().view(np.uint64)
     order = np.argsort(codes)
@@ -378,9 +376,9 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     Texts without words all stay.
     """
     groups = near_duplicate_groups(docs).filter("component is not null")
-    kept = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.text_key").alias("_kept"))
+    kept = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    worded = docs.filter(has_words).withColumn("_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_kept"))
-    chosen = worded.join(saved(kept, "kept-documents"), same, "left_semi").dropDuplicates(["doc_id", "_key"]).drop("_key")
+    worded = docs.filter(has_words).select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
+    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    chosen = worded.join(saved(kept, "kept-documents"), same, "left_semi").dropDuplicates(["id", "key"]).select("document.*")
     return chosen.union(docs.filter(~has_words))

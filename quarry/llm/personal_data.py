@@ -120,13 +120,14 @@ def candidates(text: str) -> list[tuple[str, int, int, bool, int]]:
     Only a credential may overlap others, since its value can hold an address or a number.
     """
     base = base_spans(text)
-    taken = [(s, e) for _, s, e in base]
-    further = []
+    taken, further = bytearray(len(text)), []
+    for _, s, e in base:
+        taken[s:e] = b"\1" * (e - s)
     for kind, pattern in (("phone", LOOSE_PHONE), ("card", LOOSE_CARD), ("secret", SECRET)):
         for m in pattern.finditer(text):
             s, e = m.span()
-            if kind == "secret" or not any(s < b and a < e for a, b in taken):
-                taken.append((s, e))
+            if kind == "secret" or taken.find(1, s, e) < 0:
+                taken[s:e] = b"\1" * (e - s)
                 further.append((kind, s, e))
     spans = [(k, s, e, True) for k, s, e in base] + [(k, s, e, False) for k, s, e in further]
     spans.sort(key=lambda x: (KINDS.index(x[0]), x[1]))

@@ -93,15 +93,10 @@ def _repeated_words(words: Column, triples: Column) -> Column:
     return covered["n"].cast("long")
 
 
-def judge_documents(docs: DataFrame) -> DataFrame:
-    """Every row of ``docs`` with one added struct column ``quality``.
+def _judged(docs: DataFrame) -> DataFrame:
+    """(document, quality) for every row: all its columns as they are, and what :func:`judge_documents` adds."""
+    docs = docs.select(F.struct("*").alias("document"), "text")
 
-    Its fields: ``cleaned`` (the text without failed lines), ``n_words``,
-    ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
-    earlier line), ``n_repeat_words`` (words in repeated 3-word windows), ``base_failed``
-    (too short or mostly repeated) and ``kept``. A null text counts as empty and is rejected. An input column
-    called ``quality`` is replaced; all others pass through.
-    """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words, lines, triples = F.col("_q.words"), F.col("_q.lines"), F.col("_triples")
     n_words = F.size(words)
@@ -112,8 +107,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     with_words = F.filter(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     good = F.filter(lines, lambda line: ~line_fails(line))
     measured = (
-        docs.drop("quality")
-        .withColumn("_q", F.struct(_words(text).alias("words"), F.split(text, "\n").alias("lines")))
+        docs.withColumn("_q", F.struct(_words(text).alias("words"), F.split(text, "\n").alias("lines")))
         .withColumn("_hashes", hashes)
         .withColumn("_triples", F.when(~all_differ, placed).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>")))
         .withColumn("_full", with_words)
@@ -135,11 +129,24 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     return (
         measured.withColumn("_base", base)
         .withColumn("quality", F.explode(F.array(b.withField("base_failed", failed).withField("kept", ~failed & left))))
-        .drop("_q", "_hashes", "_triples", "_full", "_cleaned", "_base")
+        .select("document", "quality")
     )
 
 
+def judge_documents(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` with one added struct column ``quality``.
+
+    Its fields: ``cleaned`` (the text without failed lines), ``n_words``,
+    ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an
+    earlier line), ``n_repeat_words`` (words in repeated 3-word windows), ``base_failed``
+    (too short or mostly repeated) and ``kept``. A null text counts as empty and is rejected. An input column
+    called ``quality`` is replaced; all others pass through.
+    """
+    judged = _judged(docs)
+    return judged.select(*[F.col("document").getField(c).alias(c) for c in docs.columns if c != "quality"], "quality")
+
+
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The accepted rows of ``docs``, their texts without the failed lines; the columns stay the same."""
-    judged = judge_documents(docs).filter("quality.kept")
-    return judged.withColumn("text", F.col("quality.cleaned")).select(*docs.columns)
+    kept = _judged(docs).filter("quality.kept")
+    return kept.select(F.col("document").withField("text", F.col("quality.cleaned")).alias("document")).select("document.*")

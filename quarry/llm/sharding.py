@@ -123,11 +123,12 @@ def write_shards(docs: DataFrame, path: str, shards: int) -> None:
     """Write every row of ``docs`` with all its columns to ``path``, one folder ``shard=N`` per shard.
 
     The first key of each shard decides, so no join with the texts is needed;
-    rows equal in text and id stay together. ``path`` must not exist.
+    rows equal in text and id stay together. A column called ``shard`` is written as ``own_shard``. ``path`` must not exist.
     """
     id_key = F.coalesce(F.col("doc_id"), F.lit(LOWEST))
     starts = assign_shards(docs, shards).filter("shard > 0").groupBy("shard").agg(F.min(F.struct("text_hash", id_key.alias("id_key"))).alias("key"))
     cuts = sorted((r["key"][0], r["key"][1]) for r in starts.collect())
-    keyed = docs.withColumn("text_hash", F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))).withColumn("id_key", id_key)
-    out = keyed.withColumn("shard", _at_or_before(cuts)).drop("text_hash", "id_key")
+    text_hash = F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    keyed = docs.withColumnRenamed("shard", "own_shard").select(F.struct("*").alias("document"), text_hash.alias("text_hash"), id_key.alias("id_key"))
+    out = keyed.withColumn("shard", _at_or_before(cuts)).select("document.*", "shard")
     out.write.mode("errorifexists").partitionBy("shard").parquet(path)

@@ -8,6 +8,7 @@ is small enough to send to every worker. Ids, languages, sources and labels neve
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import IS_SPACE, mix, word_hashes
+from quarry.llm.words import IS_SPACE, mix, portions, word_hashes
 from quarry.session import ship_package
 
 BUCKETS = 1 << 20
@@ -95,7 +96,7 @@ def held_out(doc_id: Column) -> Column:
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit a model on the labelled rows that are not held out, at most about ``MAX_TRAINING_ROWS``.
 
-    Equal texts count once. Rows without a label, an id or a text are not used. One task learns from the features;
+    Equal texts count once, with the label that most of them have, or 0. Rows without a label, an id or a text are not used. One task learns from the features;
     without any usable label every score is one half.
     """
     ship_package(docs.sparkSession)
@@ -106,18 +107,19 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     chosen = chosen.select("text", "toxic", F.xxhash64("text").alias("same"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, buckets = _distinct(*features(batch["text"]))
-            offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
+        for part in (batch[rows] for batch in batches for rows in portions(batch["text"])):
+            rows, buckets = _distinct(*features(part["text"]))
+            offsets = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(buckets.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch["same"], batch["toxic"], lists], ["same", "toxic", "buckets"])
+            yield pa.RecordBatch.from_arrays([part["same"], part["toxic"], lists], ["same", "toxic", "buckets"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = {}
+        examples, votes = {}, Counter()
         for batch in batches:
             for same, toxic, buckets in zip(batch["same"].to_pylist(), batch["toxic"].to_pylist(), batch["buckets"]):
-                examples.setdefault(same, (np.append(buckets.values.to_numpy(), BUCKETS).astype(np.int64), toxic))
-        weights, bias = learn([examples[k] for k in sorted(examples)])
+                examples.setdefault(same, np.append(buckets.values.to_numpy(), BUCKETS).astype(np.int64))
+                votes[same] += 1 if toxic else -1
+        weights, bias = learn([(examples[k], int(votes[k] > 0)) for k in sorted(examples)])
         live = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.append(live, BUCKETS)), pa.array(np.append(weights[live], bias))], ["bucket", "weight"]
@@ -136,8 +138,8 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(shared.value.score(batch["text"]))], ["doc_id", "score"])
+        for part in (batch[rows] for batch in batches for rows in portions(batch["text"])):
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(shared.value.score(part["text"]))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
 
@@ -148,7 +150,7 @@ def drop_toxic_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(shared.value.score(batch.column(at)) < THRESHOLD))
+        for part in (batch[rows] for batch in batches for rows in portions(batch.column(at))):
+            yield part.filter(pa.array(shared.value.score(part.column(at)) < THRESHOLD))
 
     return docs.mapInArrow(run, docs.schema)
