@@ -6,7 +6,7 @@ import os
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,15 +84,38 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    with freeing_shuffles(df.sparkSession):
+        df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage.
 
     Later steps then reread finished files instead of computing the plan again, also after executors are lost.
     """
-    path = new_run_dir(df.sparkSession, label)
-    with freeing_shuffles(df.sparkSession):
-        df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, new_run_dir(df.sparkSession, label))
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`saved` whose tables are deleted at the end of the block.
+
+    What is computed from them must be written or collected inside the block.
+    """
+    made = []
+
+    def written(df: DataFrame, label: str) -> DataFrame:
+        made.append(new_run_dir(spark, label))
+        return _written(df, made[-1])
+
+    try:
+        yield written
+    finally:
+        for name in made:  # only folders that this block has just made, under names of their own
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def ship_package(spark: SparkSession) -> None:
