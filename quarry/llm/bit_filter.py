@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import saved
+from quarry.session import temporary_tables
 
 FILTER_BITS = 27
 
@@ -15,7 +15,8 @@ def bit_filter(numbers: DataFrame, width: int = 64) -> np.ndarray:
     """A filter of ``2 ** FILTER_BITS`` bits that lets every number in the first column pass, and few others; numbers have ``width`` bits."""
     slot = F.shiftrightunsigned(F.col(numbers.columns[0]), width - FILTER_BITS)
     words = numbers.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at"))
-    table = saved(words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")), "bit-filter").toArrow()
+    with temporary_tables(numbers.sparkSession) as written:
+        table = written(words.agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")), "bit-filter").toArrow()
     out = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
     out[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
     return out
