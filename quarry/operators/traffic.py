@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import strict_long, wrap_int32
 from quarry.functions.timecols import (
+    MS_PER_HOUR,
     epoch_ms_from_digits,
     ms_from_timestamp,
     utc_day_from_ms,
@@ -218,6 +219,57 @@ def first_and_last_seen(lines: DataFrame) -> DataFrame:
     return g.select("phone", F.timestamp_millis("a").alias("first_time"), F.timestamp_millis("b").alias("last_time"), "lines")
 
 
+def retention(daily: DataFrame) -> DataFrame:
+    """How many of the phones first seen on a day are active again later, from rows of (phone, day).
+
+    (first_day, days_later, new_phones, phones, share). ``days_later`` is 0 for the first day itself; days without any of its phones have no row.
+    """
+    first = F.min("day").over(Window.partitionBy("phone"))
+    active = daily.select("phone", "day").distinct().withColumn("first_day", first)
+    found = active.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("phones"))
+    new = F.max(F.when(F.col("days_later") == 0, F.col("phones"))).over(Window.partitionBy("first_day"))
+    return found.select("first_day", "days_later", new.alias("new_phones"), "phones", (F.col("phones") / new).alias("share"))
+
+
+def allowance_reached(lines: DataFrame, allowance: int = 1_000_000) -> DataFrame:
+    """When each phone has moved ``allowance`` bytes in a UTC month, from distinct valid lines with event_ms.
+
+    (phone, month, reached_at, used, month_total) for phones that get there; lines of equal time count together. Negative counters can
+    take a phone below the allowance again; the first time counts. Running sums are taken inside each hour and then over the
+    hours of a month, so a phone with a large share of all lines is spread over many tasks.
+    """
+    hour = F.col("event_ms") - F.pmod("event_ms", F.lit(MS_PER_HOUR))
+    moments = lines.groupBy("phone", hour.alias("hour"), "event_ms").agg(F.sum(F.col("up") + F.col("down")).alias("moved"))
+    running = moments.withColumn("in_hour", F.sum("moved").over(Window.partitionBy("phone", "hour").orderBy("event_ms")))
+    hours = running.groupBy("phone", "hour").agg(F.sum("moved").alias("moved"), F.max("in_hour").alias("most"))
+    hours = hours.withColumn("month", F.trunc(utc_day_from_ms(F.col("hour")), "month"))
+    month = Window.partitionBy("phone", "month")
+    earlier = F.sum("moved").over(month.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select("phone", "month", "hour", "most", F.coalesce(earlier, F.lit(0)).alias("before"), F.sum("moved").over(month).alias("month_total"))
+    reached = hours.filter(F.col("before") + F.col("most") >= allowance).groupBy("phone", "month", "month_total").agg(F.min(F.struct("hour", "before")).alias("at"))
+    inside = running.join(reached.select("phone", "month", "month_total", "at.*"), ["phone", "hour"]).withColumn("used", F.col("before") + F.col("in_hour"))
+    first = inside.filter(F.col("used") >= allowance).groupBy("phone", "month", "month_total").agg(F.min(F.struct("event_ms", "used")).alias("at"))
+    return first.select("phone", "month", F.timestamp_millis("at.event_ms").alias("reached_at"), "at.used", "month_total")
+
+
+def peak_online(sessions: DataFrame) -> DataFrame:
+    """The most sessions open at one moment of each UTC hour, from rows of (session_start_ms, session_end_ms), both ends included.
+
+    (hour, peak_phones, peak_at), with the earliest such moment. A session counts in every hour that it touches. Arrivals and
+    departures are added up by millisecond before they are put in order, so an hour never has more rows than milliseconds.
+    """
+    start, end, hour = F.col("session_start_ms"), F.col("session_end_ms"), F.col("hour")
+    first, last = start - F.pmod(start, F.lit(MS_PER_HOUR)), end - F.pmod(end, F.lit(MS_PER_HOUR))
+    parts = sessions.select("*", F.explode(F.sequence(first, last, F.lit(MS_PER_HOUR).cast("long"))).alias("hour"))
+    arrives = F.struct(F.greatest(start, hour).alias("ms"), F.lit(1).alias("change"))
+    leaves = F.struct((end + 1).alias("ms"), F.lit(-1).alias("change"))
+    changes = parts.select("hour", F.explode(F.array(arrives, leaves)).alias("c")).filter(F.col("c.ms") < hour + MS_PER_HOUR)
+    moments = changes.groupBy("hour", "c.ms").agg(F.sum("c.change").alias("change"))
+    online = moments.select("hour", "ms", F.sum("change").over(Window.partitionBy("hour").orderBy("ms")).alias("phones"))
+    peak = online.groupBy("hour").agg(F.max(F.struct("phones", (-F.col("ms")).alias("earliest"))).alias("peak"))
+    return peak.select(F.timestamp_millis("hour").alias("hour"), F.col("peak.phones").alias("peak_phones"), F.timestamp_millis(-F.col("peak.earliest")).alias("peak_at"))
+
+
 def typed_lines(log: DataFrame) -> DataFrame:
     """Every field of the valid lines of (source, line), copies included.
 

@@ -20,6 +20,7 @@ from quarry.sources.delimited import (
     parse_movies,
     parse_ratings,
     parse_users,
+    read_dat_lines,
 )
 from quarry.sources.tables import read_table
 
@@ -113,6 +114,23 @@ def rating_files_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_rating_files(spark, tables_dir, database)
 
 
+def report_rating_files(spark: SparkSession, users_path: str, movies_path: str, ratings_path: str, database: str) -> DataFrame:
+    """Load '::' text files into the declared tables of ``database`` and answer three questions from these tables.
+
+    (question, answer, avgrate, total): 1 is the mean rating of one movie per rater age, 2 the titles that men rate highest, 3 the
+    movies behind the top ratings of the woman who rated most. Answers are ages, titles and movie ids as text. Loading replaces earlier contents.
+    """
+    load_overwrite(parse_users(read_dat_lines(spark, users_path)), database, "t_user")
+    load_overwrite(parse_movies(read_dat_lines(spark, movies_path, as_bytes=True)), database, "t_movie")
+    load_overwrite(parse_ratings(read_dat_lines(spark, ratings_path)), database, "t_rating")
+    tables = [spark.table(f"`{database}`.`{name}`") for name in RATING_TABLES]
+    no_mean, no_total = F.lit(None).cast("double").alias("avgrate"), F.lit(None).cast("long").alias("total")
+    by_age = R.avg_rating_by_age(*tables, 2116).select(F.lit(1).alias("question"), F.col("age").cast("string").alias("answer"), "avgrate", no_total)
+    titles = R.top_rated_movies(*tables).select(F.lit(2), "name", "avgrate", "total")
+    picks = R.top_reviewer_picks(*tables).select(F.lit(3), F.col("movieid").cast("string"), no_mean, no_total)
+    return by_age.union(titles).union(picks)
+
+
 def build_rating_facts(users: DataFrame, movies: DataFrame, ratings: DataFrame, path: str) -> DataFrame:
     """Join parsed ratings to their users and movies, write the wide table to ``path`` split by year, and return it.
 

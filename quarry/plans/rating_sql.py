@@ -276,3 +276,9 @@ SELECT movieid, rank, other_movieid, co_raters FROM (
     FROM pairs
 ) WHERE rank <= 10
 """)
+
+THREE_QUESTIONS_SQL = f"""
+SELECT 1 AS question, CAST(age AS VARCHAR) AS answer, avgrate, CAST(NULL AS BIGINT) AS total FROM ({MOVIE_2116_MEAN_BY_AGE_SQL})
+UNION ALL SELECT 2, name, avgrate, total FROM ({TOP_TITLES_BY_MEN_SQL})
+UNION ALL SELECT 3, CAST(movieid AS VARCHAR), NULL, NULL FROM ({TOP_REVIEWER_PICKS_SQL})
+"""

@@ -139,6 +139,19 @@ def traffic_usage_spikes(spark: SparkSession, tables_dir: str, days: int = 7, fa
     return T.usage_spikes(traffic_daily_phone_totals(spark, tables_dir), days, factor)
 
 
+def traffic_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return T.retention(traffic_daily_phone_totals(spark, tables_dir))
+
+
+def traffic_allowance_reached(spark: SparkSession, tables_dir: str, allowance: int = 1_000_000) -> DataFrame:
+    return T.allowance_reached(T.unique_valid_lines(_log(spark, tables_dir, "line_id", "line"), event_time=True), allowance)
+
+
+def traffic_peak_online(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    lines = T.unique_valid_lines(_log(spark, tables_dir, "line_id", "line"), event_time=True)
+    return T.peak_online(gap_sessions(lines, "phone", "event_ms", [], gap_ms=gap_minutes * 60_000))
+
+
 # -- folders of log text files --------------------------------------------------
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:

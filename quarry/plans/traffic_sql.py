@@ -175,3 +175,36 @@ SELECT phone, epoch_ms(min(event_ms)) AS session_start, epoch_ms(max(event_ms))
        CAST(sum(up) AS BIGINT) AS up, CAST(sum(down) AS BIGINT) AS down, CAST(sum(up) + sum(down) AS BIGINT) AS total
 FROM numbered GROUP BY phone, sid
 """)
+
+RETENTION_SQL = f"""
+WITH daily AS ({DAILY_PHONE_TOTALS_SQL}),
+firsts AS (SELECT phone, min(day) AS first_day FROM daily GROUP BY phone),
+sizes AS (SELECT first_day, count(*) AS new_phones FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, any_value(new_phones) AS new_phones,
+       count(*) AS phones, count(*) / any_value(new_phones) AS share
+FROM daily JOIN firsts USING (phone) JOIN sizes USING (first_day) GROUP BY 1, 2
+"""
+
+ALLOWANCE_REACHED_SQL = _with("""
+, used AS (
+    SELECT phone, date_trunc('month', epoch_ms(event_ms))::DATE AS month, event_ms,
+           sum(up + down) OVER (PARTITION BY phone, month ORDER BY event_ms RANGE UNBOUNDED PRECEDING) AS used,
+           sum(up + down) OVER (PARTITION BY phone, month) AS month_total
+    FROM unique_valid WHERE event_ms IS NOT NULL
+)
+SELECT phone, month, epoch_ms(min(event_ms)) AS reached_at, CAST(arg_min(used, event_ms) AS BIGINT) AS used,
+       CAST(any_value(month_total) AS BIGINT) AS month_total
+FROM used WHERE used >= 1000000 GROUP BY phone, month
+""")
+
+PEAK_ONLINE_SQL = f"""
+WITH sessions AS (SELECT epoch_ms(session_start) AS a, epoch_ms(session_end) AS b FROM ({PHONE_SESSIONS_SQL})),
+instants AS (
+    SELECT a AS t FROM sessions
+    UNION SELECT unnest(generate_series((a // 3600000 + 1) * 3600000, b, 3600000)) FROM sessions
+),
+online AS (SELECT t, count(*) AS phones FROM instants JOIN sessions ON t BETWEEN a AND b GROUP BY t)
+SELECT epoch_ms(t // 3600000 * 3600000) AS hour, max(phones) AS peak_phones,
+       epoch_ms(CAST(arg_max(t, phones * 10000000 - t % 3600000) AS BIGINT)) AS peak_at
+FROM online GROUP BY 1
+"""

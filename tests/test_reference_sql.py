@@ -25,6 +25,9 @@ PAIRS = [
     (traffic_jobs.traffic_daily_upsert, traffic_sql.DAILY_PHONE_TOTALS_SQL),
     (traffic_jobs.traffic_phone_first_last, traffic_sql.PHONE_FIRST_AND_LAST_SQL),
     (traffic_jobs.traffic_usage_spikes, traffic_sql.USAGE_SPIKES_SQL),
+    (traffic_jobs.traffic_retention, traffic_sql.RETENTION_SQL),
+    (traffic_jobs.traffic_allowance_reached, traffic_sql.ALLOWANCE_REACHED_SQL),
+    (traffic_jobs.traffic_peak_online, traffic_sql.PEAK_ONLINE_SQL),
     (traffic_jobs.traffic_sessions, traffic_sql.PHONE_SESSIONS_SQL),
     (rating_jobs.parse_user_lines, rating_sql.PARSED_USERS_SQL),
     (rating_jobs.parse_movie_lines, rating_sql.PARSED_MOVIES_SQL),

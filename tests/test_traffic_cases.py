@@ -118,3 +118,16 @@ def test_daily_upsert_is_idempotent_and_restartable(spark, scratch):
     again = apply_deliveries(spark, log, state).collect()
     assert [tuple(r)[2:] for r in again] == [(2, 11, 6, 17)]
     assert [tuple(r) for r in apply_deliveries(spark, log, state).collect()] == [tuple(r) for r in again]
+
+
+def test_allowance_counts_the_first_time_and_peaks_hold_over_hours(spark):
+    # made-up lines: 60 bytes, then 50 in two lines of one moment, then a correction below the allowance, then more in a later hour
+    hour = 3_600_000
+    rows = [("a", 5, 60, 0), ("a", 9, 20, 0), ("a", 9, 0, 30), ("a", 11, -90, 0), ("a", 2 * hour, 70, 0), ("b", 5, 99, 0), ("c", 7, 90, 0), ("c", hour, 10, 0)]
+    lines = spark.createDataFrame(rows, "phone string, event_ms long, up long, down long")
+    got = {r.phone: (r.reached_at.timestamp() * 1000, r.used, r.month_total) for r in T.allowance_reached(lines, 100).collect()}
+    assert got == {"a": (9, 110, 90), "c": (hour, 100, 100)}
+    # made-up sessions: two meet in one instant, one goes on alone through the next hour and ends as a third begins
+    sessions = spark.createDataFrame([(10, 50), (50, 2 * hour), (2 * hour, 2 * hour)], "session_start_ms long, session_end_ms long")
+    peaks = sorted((r.hour.timestamp() * 1000, r.peak_phones, r.peak_at.timestamp() * 1000) for r in T.peak_online(sessions).collect())
+    assert peaks == [(0, 2, 50), (hour, 1, hour), (2 * hour, 2, 2 * hour)]
