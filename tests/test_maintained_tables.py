@@ -56,6 +56,16 @@ def test_log_files_load_twice_and_keep_other_folders(spark, scratch):
     assert traffic_jobs.load_log_files(spark, str(more.parent), f"{scratch}/table").count() == 4
 
 
+def test_many_log_files_become_one_table_file_a_folder(spark, scratch):
+    for i in range(60):
+        path = Path(scratch, "logs", f"d{i % 2}", f"gw{i}.log")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(line("a", i) + "\n")
+    table = traffic_jobs.load_log_files(spark, f"{scratch}/logs", f"{scratch}/table")
+    assert sorted((r.source, r.up) for r in table.collect()) == sorted((f"d{i % 2}/gw{i}.log", i) for i in range(60))
+    assert len(list(Path(scratch, "table", "lines").glob("folder=*/part-*.parquet"))) == 2
+
+
 def test_spikes_skip_missing_days_and_an_exact_multiple(spark):
     days = [(0, 10), (1, 10), (2, 30), (20, 100), (25, 301), (27, 2**62), (28, 2**61)]
     rows = [("a", datetime(2026, 10, 1).date() + timedelta(d), total) for d, total in days]
