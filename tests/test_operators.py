@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 
 from quarry.operators import quantiles
-from quarry.operators.cooccurrence import co_rating_counts
+from quarry.operators import cooccurrence
+from quarry.operators.cooccurrence import co_rating_counts, top_co_rated
 from quarry.functions.numbers import strict_long, trimmed_int, wrap_int32
 from pyspark.sql import functions as F
 
@@ -39,6 +40,25 @@ def test_co_rating_counts_match_pairs(spark):
         assert got == want
 
 
+def test_top_co_rated_returns_few_pairs_and_the_best(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "CELLS_AT_ONCE", 256)
+    monkeypatch.setattr(cooccurrence, "STEPS_AT_ONCE", 16)
+    rng = random.Random(4)
+    # made-up ratings: one user rates nearly every movie, so nearly all pairs have a common rater
+    pairs = {(u, m) for u in range(60) for m in range(300) if rng.random() < 3 / (m + 9)} | {(99, m) for m in range(295)}
+    df = spark.createDataFrame(sorted(pairs), "userid int, movieid int")
+    every = {}
+    for a, b, n in co_rating_counts(df, 1, 1).collect():
+        every.setdefault(a, []).append((-n, b))
+    for k, blocks in [(3, 1), (3, 4), (70, 2)]:
+        rows = top_co_rated(df, k, blocks).collect()
+        assert len(rows) <= k * blocks * 300
+        found = {}
+        for a, b, n in rows:
+            found.setdefault(a, []).append((-n, b))
+        assert {a: sorted(x)[:k] for a, x in found.items()} == {a: sorted(x)[:k] for a, x in every.items()}
+
+
 def test_number_rules(spark):
     texts = ["5", "+5", "-0", " 5", "5 ", "1.5", "1e3", "0x1F", "٣", "", "9223372036854775807", "9223372036854775808"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
