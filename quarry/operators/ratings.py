@@ -17,11 +17,15 @@ sums, which equals ``avg`` over the joined rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.timecols import utc_day_from_seconds
 
+ROWS_PER_TASK = 1_000_000  # ratings whose distinct pairs one task holds in memory
+
 
 def mean_of(rate_sum: str = "rate_sum", rated: str = "rated") -> Column:
     """Mean rating from exact sums; NULL when no rating has a value."""
@@ -270,7 +274,15 @@ def monthly_movie(ratings: DataFrame) -> DataFrame:
 
 
 def user_activity_span(ratings: DataFrame) -> DataFrame:
-    r = ratings.filter(F.col("userid").isNotNull())
+    """Per user: ratings, distinct movies, first and last time, and days with a rating.
+
+    A file of lines is small for the rows it holds, and nearly every row is a pair of its own to the distinct counts. So rows are
+    dealt first: tasks grow in number, not in memory, with the table.
+    """
+    tasks = math.ceil(ratings.count() / ROWS_PER_TASK)
+    r = ratings.filter(F.col("userid").isNotNull()).select("userid", "movieid", "times")
+    if tasks > 1:
+        r = r.repartition(tasks, "userid", "movieid")
     return r.groupBy("userid").agg(
         F.count(F.lit(1)).alias("ratings"),
         F.count_distinct("movieid").alias("movies"),

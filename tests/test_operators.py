@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import random
 
-from quarry.operators import quantiles
-from quarry.operators import cooccurrence
+from quarry.operators import cooccurrence, quantiles, ratings
 from quarry.operators.cooccurrence import co_rating_counts, top_co_rated
 from quarry.functions.numbers import strict_long, trimmed_int, wrap_int32
 from pyspark.sql import functions as F
@@ -59,6 +58,15 @@ def test_top_co_rated_returns_few_pairs_and_the_best(spark, monkeypatch):
         assert {a: sorted(x)[:k] for a, x in found.items()} == {a: sorted(x)[:k] for a, x in every.items()}
 
 
+def test_activity_span_deals_rows_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "ROWS_PER_TASK", 10)
+    # made-up ratings: three users rate 7 movies on 5 days, every movie more than once
+    rows = [(n % 3, n % 7, n % 5 * 86_400 + n) for n in range(210)]
+    found = ratings.user_activity_span(spark.createDataFrame(rows, "userid int, movieid int, times int"))
+    assert "hashpartitioning(userid#" in (plan := found._jdf.queryExecution().toString()) and ", 21), REPARTITION_BY_NUM" in plan
+    assert sorted((r["userid"], r["ratings"], r["movies"], r["active_days"]) for r in found.collect()) == [(u, 70, 7, 5) for u in range(3)]
+
+
 def test_number_rules(spark):
     texts = ["5", "+5", "-0", " 5", "5 ", "1.5", "1e3", "0x1F", "٣", "", "9223372036854775807", "9223372036854775808"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
