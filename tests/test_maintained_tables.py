@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quarry.operators import ratings as R
@@ -88,6 +89,23 @@ def test_rating_questions_from_the_wide_table(spark, scratch):
     assert sorted(map(tuple, top.collect())) == [("A", 4.5, 2)] == [(r.name, r.avgrate, r.total) for r in R.top_rated_movies(users, movies, ratings, "M", 1, 10).collect()]
 
 
+def test_the_wide_table_is_split_by_year_without_sorting_it_first(spark, scratch, monkeypatch):
+    open_files, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def watched(writer, path):
+        seen.append(int(spark.conf.get(open_files)))  # at 0, every task sorts its rows before it writes any
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    before, years = spark.conf.get(open_files), rating_jobs.YEARS_AT_ONCE + 8
+    users = spark.createDataFrame([(1, 1, "M", 25, 1, 2)], "line_id long, userid int, sex string, age int, occupation int, zipcode int")
+    movies = spark.createDataFrame([(1, 5, "A", "g")], "line_id long, movieid int, moviename string, movietype string")
+    ratings = spark.range(years * 3).selectExpr("id as line_id", "1 as userid", "5 as movieid", "3 as rate", f"cast(id % {years} * 31557600 + 86400 as int) as times")
+    facts = rating_jobs.build_rating_facts(users, movies, ratings.coalesce(1), f"{scratch}/facts")
+    assert min(seen) > 0 and spark.conf.get(open_files) == before
+    assert sorted((r.year, r.rating_line_id) for r in facts.collect()) == sorted((1970 + i % years, i) for i in range(years * 3))
+
+
 def test_keyed_parts_give_the_newest_row_and_repeat_safely(spark, scratch, monkeypatch):
     monkeypatch.setattr(sinks, "FULL_EVERY", 3)
     schema, want = "k string, n long", {}
