@@ -30,12 +30,17 @@ def unique_changes(log: DataFrame) -> DataFrame:
 
 
 def checked_changes(log: DataFrame, tables: DataFrame) -> DataFrame:
-    """Unique changes with ``reasons``: the failed checks of each change (empty when clean).
+    """Unique changes with ``reasons``: the failed checks of each change (empty when clean)."""
+    return with_reasons(unique_changes(log), tables)
+
+
+def with_reasons(changes: DataFrame, tables: DataFrame) -> DataFrame:
+    """Every row of ``changes`` with its failed checks.
 
     An unknown table fails only 'table'; the other checks apply to known tables.
     """
     declared = tables.select("table_name", "families", F.lit(True).alias("_known"))
-    c = unique_changes(log).join(declared, "table_name", "left")
+    c = changes.join(declared, "table_name", "left")
     known = F.col("_known").isNotNull()
     checks = F.array(
         F.when(~known, F.lit("table")),

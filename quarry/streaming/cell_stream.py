@@ -9,8 +9,11 @@ late re-delivered copy of a change follows its batch's verdict; applying it
 again changes nothing because the stored newest change per cell carries its
 seq.
 
-State per epoch: the newest change per cell (tombstones included), the
-pending rows and the decided batch ids, written as one committed snapshot.
+An epoch first writes its unique changes with the checks they fail, and all later
+steps read those. It then commits the newest change per cell among its own
+accepted changes (tombstones included), the pending rows and the batch ids it decided.
+The current cells are the newest changes of all epochs since the last one that
+committed every cell, which each ``FULL_EVERY``-th does.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import cells as C
 from quarry.plans.versioned import VersionedTable, read_extras
+from quarry.session import temporary_tables
+from quarry.streaming.sinks import FULL_EVERY
 
 CHANGE_SCHEMA = (
     "seq long, batch_id long, table_name string, row_key string, family string, qualifier string, value string, op string"
@@ -29,7 +34,7 @@ DECISION_SCHEMA = "batch_id long, good boolean"
 
 
 class CellStreamState:
-    """One versioned snapshot holds the newest change per cell (kind 'cell') and the
+    """A commit holds an epoch's newest change per cell (kind 'cell') and the
     held-back rows (kind 'pending'); the verdicts decided in an epoch are the
     commit's side folder, so every epoch commits exactly once."""
 
@@ -39,8 +44,16 @@ class CellStreamState:
         self.table = VersionedTable(spark, f"{state_dir}/state", STATE_SCHEMA)
         self.quarantine = f"{state_dir}/quarantine"
 
-    def _kind(self, kind: str) -> DataFrame:
-        return self.table.current().filter(F.col("kind") == kind).select(*C.CHANGE_COLS)
+    def _pending(self) -> DataFrame:
+        return self.table.current().filter(F.col("kind") == "pending").select(*C.CHANGE_COLS)
+
+    def _newest(self) -> DataFrame:
+        """The newest change per cell, from all commits since the last that holds every cell."""
+        done = self.table.commits()
+        if not done:
+            return C.newest_change(self.table.current())
+        parts = [c["data"] for c in done[(len(done) - 1) // FULL_EVERY * FULL_EVERY :]]
+        return C.newest_change(self.spark.read.schema(STATE_SCHEMA).parquet(*parts).filter(F.col("kind") == "cell"))
 
     def decided(self) -> DataFrame:
         return read_extras(self.spark, self.table, DECISION_SCHEMA)
@@ -49,32 +62,25 @@ class CellStreamState:
         """Fold one micro-batch (or, with ``final``, the end of input) into the state."""
         if self.table.committed(tag):
             return
-        rows = C.unique_changes(arrived.select(*C.CHANGE_COLS).unionByName(self._kind("pending")))
-        verdicts = self.decided()
-        known = rows.join(verdicts, "batch_id")
-        undecided = rows.join(verdicts, "batch_id", "left_anti")
-        if final:
-            complete, held = undecided, undecided.limit(0)
-        else:
-            last = undecided.agg(F.max("batch_id")).scalar()
-            complete = undecided.filter(F.col("batch_id") < last)
-            held = undecided.filter(F.col("batch_id") == last)
-        checked = C.checked_changes(complete, self.tables)
-        bad = C.bad_batches(checked).withColumn("_bad", F.lit(True))
-        applied = C.accepted_changes(checked).unionByName(known.filter(F.col("good")).select(*C.CHANGE_COLS))
-        C.rejected_rows(checked).write.mode("overwrite").parquet(f"{self.quarantine}/{tag}")
-        new_verdicts = checked.select("batch_id").distinct().join(bad, "batch_id", "left").select(
-            "batch_id", F.col("_bad").isNull().alias("good")
-        )
-        merged = C.newest_change(self._kind("cell").unionByName(applied))
-        cells = merged.select(
-            F.lit("cell").alias("kind"), "seq", F.lit(None).cast("long").alias("batch_id"), *C.KEY, "value", "op"
-        )
-        snapshot = cells.unionByName(held.select(F.lit("pending").alias("kind"), *C.CHANGE_COLS))
-        self.table.commit(tag, snapshot, extra=new_verdicts)
+        with temporary_tables(self.spark) as written:
+            rows = C.unique_changes(arrived.select(*C.CHANGE_COLS).unionByName(self._pending()))
+            rows = written(C.with_reasons(rows, self.tables).join(self.decided(), "batch_id", "left"), "cell-changes")
+            undecided = rows.filter(F.col("good").isNull()).drop("good")
+            held = F.lit(False) if final else F.col("batch_id") == F.lit(undecided.agg(F.max("batch_id")).first()[0])
+            checked = undecided.filter(~held)
+            verdicts = written(checked.groupBy("batch_id").agg((F.max(F.size("reasons")) == 0).alias("good")), "cell-verdicts")
+            bad = verdicts.filter(~F.col("good"))
+            checked.join(bad, "batch_id", "left_semi").write.mode("overwrite").parquet(f"{self.quarantine}/{tag}")
+            accepted = checked.join(bad, "batch_id", "left_anti").unionByName(rows.filter("good").drop("good"))
+            newest = C.newest_change(accepted)
+            if len(self.table.commits()) % FULL_EVERY == 0:
+                newest = C.newest_change(self._newest().unionByName(newest))
+            cells = newest.select(F.lit("cell").alias("kind"), "seq", F.lit(None).cast("long").alias("batch_id"), *C.KEY, "value", "op")
+            pending = undecided.filter(held).select(F.lit("pending").alias("kind"), *C.CHANGE_COLS)
+            self.table.commit(tag, cells.unionByName(pending), extra=verdicts)
 
     def current_cells(self) -> DataFrame:
-        return self._kind("cell").filter(F.col("op") == "put").select(*C.KEY, "value", "seq")
+        return self._newest().filter(F.col("op") == "put").select(*C.KEY, "value", "seq")
 
 
 def run_cell_stream(

@@ -46,6 +46,25 @@ def test_two_flushes_decide_both_batches(spark, scratch):
         assert cell_stream.flush(state).count() == seq
 
 
+def test_a_cell_batch_is_read_once_and_older_cells_stay(spark, scratch, monkeypatch):
+    monkeypatch.setattr(cell_stream, "FULL_EVERY", 2)
+    tables = spark.createDataFrame([("n:t", ["f"])], "table_name string, families array<string>")
+    state = cell_stream.CellStreamState(spark, scratch, tables)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for seq in range(5):
+        row = (seq, seq, "n:t", f"row{seq % 3}", "f", "q", f"v{seq}", "delete" if seq == 3 else "put")
+        arrived = spark.createDataFrame([row], cell_stream.CHANGE_SCHEMA).mapInArrow(counted, cell_stream.CHANGE_SCHEMA)
+        state.step(arrived, f"step-{seq}")
+    assert read.value == 5
+    assert {r.row_key: r.value for r in cell_stream.flush(state).collect()} == {"row1": "v4", "row2": "v2"}
+
+
 def test_reports_with_a_return_in_a_phone_and_huge_sums(spark, scratch):
     rows = log(spark, *[(i, line("7\r8", 2**62 + 1)) for i in range(4)])
     traffic_jobs.write_traffic_report(rows, f"{scratch}/report", wrap32=True)
