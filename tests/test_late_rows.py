@@ -85,3 +85,12 @@ def test_an_undeclared_family_is_refused(spark, scratch):
     with pytest.raises(ValueError):
         store.append("n:t", change)
     assert store.log("n:t").count() == 0
+
+
+def test_a_filter_on_parsed_fields_splits_each_line_once(spark, scratch):
+    from quarry.operators import traffic as T
+
+    log(spark, (1, line("a", 1)), (2, "short"), (3, line("b", "x"))).write.parquet(f"{scratch}/log")
+    valid = T.classify(spark.read.parquet(f"{scratch}/log"), fields={"first": 0}).filter("status = 'valid' and first is not null")
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+    assert [r.line_id for r in valid.collect()] == [1]
