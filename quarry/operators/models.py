@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ratings import latest_per_pair
-from quarry.session import saved, shared_dir
+from quarry.session import saved, shared_dir, ship_package
+
+BLOCK_ITEMS = BLOCK_USERS = 1 << 17
+LEAST_TASKS = 64  # so that smaller tables are spread over many tasks too
+USERS_AT_ONCE, ITEMS_AT_ONCE = 512, 2048
+NO_SCORES = pa.table([pa.array([], pa.int32()), pa.array([], pa.int32()), pa.array([], pa.float64())], ["userid", "movieid", "score"])
 
 
 def training_ratings(ratings: DataFrame) -> DataFrame:
@@ -28,26 +37,86 @@ def train_factor_model(spark: SparkSession, train: DataFrame, rank: int = 12, it
     return als.fit(train)
 
 
+def best_unseen(users: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    """(userid, movieid, score): each user's ``k`` best of ``items`` without those in the user's list ``seen``; equal scores go to the smaller id.
+
+    Items are taken in order of their factors' length. No score exceeds the product of both lengths, so a user is done once that
+    product falls below the k-th best score so far.
+    """
+    factors = [np.stack(side["features"].to_numpy()).astype(np.float32) for side in (users, items)]
+    lengths = [np.linalg.norm(f, axis=1) for f in factors]
+    order = np.argsort(-lengths[1], kind="stable")
+    ids, vectors, reach = items["movieid"].to_numpy()[order], factors[1][order], lengths[1][order] * 1.0001  # more than rounding adds
+    by_id = np.argsort(ids)
+    lists = users["seen"].combine_chunks()
+    owner, seen = np.repeat(np.arange(len(users)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten().to_numpy()
+    place = by_id[np.minimum(np.searchsorted(ids, seen, sorter=by_id), len(ids) - 1)]
+    owner, place = owner[ids[place] == seen], place[ids[place] == seen]
+
+    found = []
+    for first in range(0, len(users), USERS_AT_ONCE):
+        own, long = factors[0][first : first + USERS_AT_ONCE], lengths[0][first : first + USERS_AT_ONCE]
+        low, high = np.searchsorted(owner, [first, first + len(own)])
+        ordered = low + np.argsort(place[low:high], kind="stable")
+        hidden, hidden_from = place[ordered], owner[ordered] - first
+        best = np.full((len(own), k), -np.inf, dtype=np.float32)  # the k-th best score stands first
+        for at in range(0, len(ids), ITEMS_AT_ONCE):
+            active = np.flatnonzero(long * reach[at] >= best[:, 0])
+            if not len(active):
+                break
+            scores = own[active] @ vectors[at : at + ITEMS_AT_ONCE].T
+            row = np.full(len(own), -1)
+            row[active] = np.arange(len(active))
+            low, high = np.searchsorted(hidden, [at, at + ITEMS_AT_ONCE])
+            rows = row[hidden_from[low:high]]
+            scores[rows[rows >= 0], hidden[low:high][rows >= 0] - at] = -np.inf
+            rounding = long[active] * reach[at] * 1e-5
+            better = np.flatnonzero(scores.max(axis=1) >= best[active, 0] - rounding)
+            active, scores, rounding = active[better], scores[better], rounding[better]
+            best[active] = np.partition(np.concatenate([best[active], scores], axis=1), -k, axis=1)[:, -k:]
+            best[active] = np.sort(best[active], axis=1)
+            rows, columns = np.nonzero((scores >= (best[active, 0] - rounding)[:, None]) & (scores > -np.inf))
+            found.append((first + active[rows], at + columns))
+    user, item = (np.concatenate(c) for c in zip((np.zeros(0, np.int64),) * 2, *found))
+    # Added up from the first factor to the last, as the model does, so that the last digits are the same too.
+    movie, score = ids[item], np.cumsum(factors[0][user] * vectors[item], axis=1, dtype=np.float32)[:, -1]
+    ranked = np.lexsort((movie, -score, user))
+    user, movie, score = user[ranked], movie[ranked], score[ranked]
+    top = np.arange(len(user)) - np.searchsorted(user, user) < k
+    columns = [users["userid"].to_numpy()[user[top]], movie[top], score[top].astype(np.float64)]
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.float64()))], ["userid", "movieid", "score"])
+
+
 def recommend_unseen(model: ALSModel, seen: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
     """Top k catalog items per user excluding items the user has seen.
 
-    Of a user's best k + s + m items, s being the number of seen items and m that of the model's items outside the catalog, at
-    least k are left. Users are asked for in groups whose numbers of seen items lie between two powers of two.
+    Users and items are dealt to blocks. Each two blocks are one task, which leaves out what its users have seen and returns at most k
+    items for each of them.
     """
-    outside = model.itemFactors.select(F.col("id").alias("movieid")).join(catalog, "movieid", "left_anti").count()
-    item_count = model.itemFactors.count()
-    width = F.ceil(F.log2("n_seen")).cast("int")
-    users = seen.groupBy("userid").agg(F.count(F.lit(1)).alias("n_seen")).select("userid", width.alias("width"))
-    users = saved(users, "seen-counts")
-    found = model.userFactors.sparkSession.createDataFrame([], "userid int, movieid int, score double")
-    for (bits,) in sorted(users.select("width").distinct().collect()):  # at most 32 groups
-        asked = min(item_count, k + outside + (1 << bits))
-        recs = model.recommendForUserSubset(users.filter(F.col("width") == bits).select("userid"), asked)
-        flat = recs.select("userid", F.explode("recommendations").alias("r"))
-        found = found.unionByName(flat.select("userid", F.col("r.movieid").alias("movieid"), F.col("r.rating").cast("double").alias("score")))
-    fresh = found.join(catalog, "movieid", "left_semi").join(seen, ["userid", "movieid"], "left_anti")
+    ship_package(seen.sparkSession)
+    items = model.itemFactors.select(F.col("id").alias("movieid"), "features").join(catalog, "movieid", "left_semi")
+    users = model.userFactors.select(F.col("id").alias("userid"), "features")
+    item_blocks = math.ceil(items.count() / BLOCK_ITEMS) or 1
+    user_blocks = max(math.ceil(LEAST_TASKS / item_blocks), math.ceil(users.count() / BLOCK_USERS))
+
+    def block(column: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast("int")), F.lit(blocks)).cast("int")
+
+    task = F.col("user_block") * item_blocks + F.col("item_block")
+    known = seen.groupBy("userid", block("movieid", item_blocks).alias("item_block")).agg(F.collect_list(F.col("movieid").cast("int")).alias("seen"))
+    users = users.join(seen.select("userid").distinct(), "userid", "left_semi")
+    users = users.withColumn("item_block", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1)))).join(known, ["userid", "item_block"], "left")
+    users = users.withColumn("user_block", block("userid", user_blocks)).select(task.alias("task"), "userid", "features", "seen")
+    items = items.withColumn("item_block", block("movieid", item_blocks)).withColumn("user_block", F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))))
+    items = items.select(task.alias("task"), "movieid", "features")
+
+    def best_of_blocks(users: pa.Table, items: pa.Table) -> pa.Table:
+        return best_unseen(users, items, k) if len(users) and len(items) else NO_SCORES
+
+    dealt = [side.repartition(item_blocks * user_blocks, "task").groupBy("task") for side in (users, items)]
+    found = dealt[0].cogroup(dealt[1]).applyInArrow(best_of_blocks, "userid int, movieid int, score double")
     best = Window.partitionBy("userid").orderBy(F.col("score").desc(), F.col("movieid").asc())
-    ranked = fresh.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k)
     return ranked.select("userid", "rank", "movieid", "score")
 
 

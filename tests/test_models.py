@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from quarry.operators import models
 from quarry.operators.models import recommend_unseen, time_split_rmse, train_factor_model
 
 
@@ -51,3 +54,19 @@ def test_recommendations_equal_a_full_ranking(spark):
         left = sorted((-r["rating"] for r in every if r["userid"] == user and r["movieid"] != 1 and (user, r["movieid"]) not in known))
         expected |= {(user, i + 1): round(-score, 4) for i, score in enumerate(left[:4])}
     assert found == expected
+
+
+def test_best_unseen_items_of_made_up_factors(monkeypatch):
+    monkeypatch.setattr(models, "USERS_AT_ONCE", 7)
+    monkeypatch.setattr(models, "ITEMS_AT_ONCE", 6)
+    rng = np.random.default_rng(3)
+    users, items = (rng.integers(-3, 4, (n, 2)).astype(np.float32) for n in (20, 50))  # whole numbers, so many scores are equal
+    seen = [None, list(range(48)), *[rng.choice(60, n, replace=False).tolist() for n in range(18)]]
+    given = pa.table({"userid": pa.array(range(20), pa.int32()), "features": users.tolist(), "seen": pa.array(seen, pa.list_(pa.int32()))})
+    offered = pa.table({"movieid": pa.array(range(50), pa.int32()), "features": items.tolist()})
+    found = [(r["userid"], r["movieid"], r["score"]) for r in models.best_unseen(given, offered, 4).to_pylist()]
+    expected = []
+    for user in range(20):
+        left = sorted((-float(users[user] @ items[m]), m) for m in range(50) if m not in (seen[user] or []))
+        expected += [(user, m, -score) for score, m in left[:4]]
+    assert found == expected
