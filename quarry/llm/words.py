@@ -121,23 +121,30 @@ def word_hashes(texts: pa.Array, separators: np.ndarray = IS_SPACE) -> tuple[np.
     return hashes, first
 
 
+def count_codes(pieces: list[np.ndarray]) -> pa.RecordBatch:
+    """(code, n) over all arrays in ``pieces``, which is emptied first, so that only one copy of the codes stays in memory."""
+    codes = np.concatenate([np.zeros(0, np.int64), *pieces])
+    pieces.clear()
+    codes.sort()
+    differs = np.ones(len(codes) + 1, dtype=bool)
+    differs[1:-1] = codes[1:] != codes[:-1]
+    edges = np.flatnonzero(differs)
+    codes = codes[edges[:-1]]
+    return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(edges[1:] - edges[:-1])], ["code", "n"])
+
+
 def counted_codes(texts: DataFrame, codes_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """(code, n) over all codes that ``codes_of`` finds in the texts; each task counts large blocks before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
-
-        def counts() -> pa.RecordBatch:
-            codes, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
-
         for batch in batches:
             for part in portions(batch.column(0)):
                 waiting.append(codes_of(batch.column(0)[part]))
                 size += len(waiting[-1])
                 if size >= CODES_AT_ONCE:
-                    yield counts()
-                    waiting, size = [], 0
-        yield counts()
+                    yield count_codes(waiting)
+                    size = 0
+        yield count_codes(waiting)
 
     return texts.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm import bpe, chat, packing, personal_data, quality, sharding, toxicity
+from quarry.llm import bpe, chat, packing, personal_data, quality, sharding, toxicity, words
 from quarry.llm.tokenizer_files import tokenizer_file
 
 WORDS = "the cat sat on a mat while it rained in the old town and nobody came home before nine".split()
@@ -189,3 +190,13 @@ def test_toxicity_on_held_out_rows(spark, docs):
     assert all(0 <= r.score <= 1 for r in toxicity.score_documents(docs, model).collect())
     nothing = toxicity.train_toxicity(docs, labels.limit(0))
     assert {r.score for r in toxicity.score_documents(docs, nothing).collect()} == {0.5}
+
+
+def test_counting_codes_keeps_one_copy_of_them():
+    assert words.count_codes([np.array([5, -3]), np.array([5])]).to_pydict() == {"code": [-3, 5], "n": [1, 2]}
+    assert words.count_codes([]).num_rows == 0
+    tracemalloc.start()
+    words.count_codes([np.arange(at, 1_000_000, 4) for at in range(4)])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * 8_000_000
