rating_files_rejects: settle clean lines with one pattern

Symptom: Reporting unreadable '::' lines took 1,605 seconds of task time per GB of input, nearly all of it CPU in the JVM.
Evidence: The filter on the reason was pushed below the parse, so every line lost its trailing CR about ten times and was split eight times, although over 99% of the lines are clean.
Fix: One pattern first sets aside lines that surely read cleanly; only the others are checked field by field, by the same rules as before.
Effect: at 1 GB of input CPU 1310 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 109 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6813 -> 612 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 156 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1328 -> 202 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 107 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -76,15 +76,23 @@ def parse_ratings(rating_lines: DataFrame) -> DataFrame:
     return _parse(rating_lines, RATING_FIELDS, F.col("line"))
 
 
+def _plain_line(layout) -> str:
+    """Pattern of lines that surely read cleanly: no single ':' in a text, no integer of 2,000,000,000 or more."""
+    number = r"(?:\\N| *[+-]?[01]?[0-9]{1,9} *)"
+    return r"\A" + "::".join(number if kind == "int" else "[^:]*" for _, kind in layout) + r"\r?\z"
+
+
 def dat_rejects(lines: DataFrame, table_name: str, layout, text: Column | None = None) -> DataFrame:
     """Lines that do not read cleanly: ('fields' | 'value') per line.
 
     'fields' when the field count differs from the layout (a blank line has one
     field); otherwise 'value' when an integer field is neither exactly ``\\N``
-    nor readable by the parse rule.
+    nor readable by the parse rule. Nearly all lines are clean, and one pattern
+    settles most of them; only the others are split and checked field by field.
     """
     text = F.col("line") if text is None else text
-    clean = lines.select("line_id", _strip_cr(text).alias("_t"))
+    doubtful = lines.filter(~text.rlike(_plain_line(layout)))
+    clean = doubtful.select("line_id", _strip_cr(text).alias("_t"))
     counted = clean.select("line_id", "_t", _field_count(F.col("_t")).alias("_n"))
     bad_value = F.lit(False)
     for i, (_, kind) in enumerate(layout):

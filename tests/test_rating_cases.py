@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.operators import ratings as R
-from quarry.sources.delimited import USER_FIELDS, dat_rejects, parse_movies, parse_ratings, parse_users, read_dat_lines
+from quarry.sources.delimited import MOVIE_FIELDS, RATING_FIELDS, USER_FIELDS, dat_rejects, latin1_text, parse_movies, parse_ratings, parse_users, read_dat_lines
 
 # Made-up rows for the test: movie 999 and user 9 are orphans, one rating is NULL.
 USERS = ["1::F::25::10::02460", "2::F::35::4::55455-1234", "3::M::25::7::10001", "4::M::25::0::10002", "5::M::45::1::10003"]
@@ -68,6 +68,27 @@ def test_malformed_user_lines(spark):
     assert reasons == {1: "value", 2: "fields", 3: "fields", 6: "fields"}
 
 
+def test_one_pattern_settles_clean_lines(spark):
+    # made-up lines, some of them malformed, one without text and one repeated
+    ratings = {
+        "1::2::3::978300760": None, "1::2::3::978300760\r": None, " 1 ::+2::-3::\\N": None, "1::2::3::1999999999": None,
+        "1::2::3::2147483647": None, "1::2::3::-2147483648": None, "1::2::3::0000000000000000004": None,
+        "1::2::3::2147483648": "value", "1::2::3::4\r\r": "value", "1::2::3::4\n": "value", "\t1::2::3::4": "value", "1::::3::4": "value",
+        " \\N::2::3::4": "value", "1:::2::3::4": "value", "1::2::3": "fields", "1::2::3::4::": "fields", "": "fields", "\r": "fields",
+    }
+    texts = [*ratings, "1::2::3"]
+    rows = spark.createDataFrame([*enumerate(texts), (3, "x"), (99, None)], "line_id long, line string")
+    rejects = dat_rejects(rows, "rating_lines", RATING_FIELDS)
+    want = [(i, ratings[t]) for i, t in enumerate(texts) if ratings[t]] + [(3, "fields")]
+    assert sorted((r["line_id"], r["reason"]) for r in rejects.collect()) == sorted(want)
+    movies = lines(spark, ["1::Café::Drama", "2::Café: Part 2::Drama", "3::A:::B", "4::A::B::C", "x::A::B", "::::"], binary=True)
+    found = dat_rejects(movies, "movie_lines", MOVIE_FIELDS, latin1_text(movies["line"]))
+    assert sorted((r["line_id"], r["reason"]) for r in found.collect()) == [(3, "fields"), (4, "value"), (5, "value")]
+    # the pattern comes before the checks of single fields
+    checks = rejects._jdf.queryExecution().optimizedPlan().toString().split("Filter ")[1]
+    assert 0 < checks.find("NOT RLIKE(line#") < checks.find("regexp_replace")
+
+
 def test_latin1_file_round_trip(spark, scratch):
     path = f"{scratch}/movies.dat"
     with open(path, "wb") as f:
