user_activity_span: move each rating once

Symptom: Counting a user's movies and days wrote and read 124 MB of shuffle data for 0.04 GB of input.
Evidence: Ratings were dealt to tasks by user and movie (41 MB), and the two distinct counts then sent every pair and every day through a second shuffle (78 MB), though equal pairs already lay in one task.
Fix: The first rating of each user and movie counts the movie where the rows already are, and each task passes on a user's days as one set.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 518 -> 525 s, shuffle 1.59 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 478 -> 101 MB; at 6 GB of input CPU 2580 -> 2111 s, shuffle 13.03 -> 6.30 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 503 -> 494 s, shuffle 1.59 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 478 -> 101 MB.

@@ -276,19 +276,21 @@ def monthly_movie(ratings: DataFrame) -> DataFrame:
 def user_activity_span(ratings: DataFrame) -> DataFrame:
     """Per user: ratings, distinct movies, first and last time, and days with a rating.
 
-    A file of lines is small for the rows it holds, and nearly every row is a pair of its own to the distinct counts. So rows are
-    dealt first: tasks grow in number, not in memory, with the table.
+    A file of lines is small for the rows it holds, and nearly every row is a pair of its own to the distinct count. So rows are
+    dealt first: tasks grow in number, not in memory, with the table. All ratings of a user and movie then lie in one task, where the
+    first of them counts the movie. Days are few, as times are 32-bit seconds, so each task passes on a user's days as one set.
     """
     tasks = math.ceil(ratings.count() / ROWS_PER_TASK)
     r = ratings.filter(F.col("userid").isNotNull()).select("userid", "movieid", "times")
     if tasks > 1:
         r = r.repartition(tasks, "userid", "movieid")
-    return r.groupBy("userid").agg(
+    nth = F.row_number().over(Window.partitionBy("userid", "movieid").orderBy("times"))
+    return r.withColumn("new_movie", F.when(nth == 1, F.col("movieid"))).groupBy("userid").agg(
         F.count(F.lit(1)).alias("ratings"),
-        F.count_distinct("movieid").alias("movies"),
+        F.count("new_movie").alias("movies"),
         F.timestamp_seconds(F.min("times").cast("long")).alias("first_time"),
         F.timestamp_seconds(F.max("times").cast("long")).alias("last_time"),
-        F.count_distinct(utc_day_from_seconds(F.col("times"))).alias("active_days"),
+        F.size(F.collect_set(utc_day_from_seconds(F.col("times")))).cast("long").alias("active_days"),
     )
 
 

@@ -67,6 +67,19 @@ def test_activity_span_deals_rows_to_more_tasks_as_they_grow(spark, monkeypatch)
     assert sorted((r["userid"], r["ratings"], r["movies"], r["active_days"]) for r in found.collect()) == [(u, 70, 7, 5) for u in range(3)]
 
 
+def test_activity_span_moves_each_rating_once(spark, monkeypatch):
+    # made-up ratings: repeated rows, and rows without a movie, a time or a user
+    rows = [(1, 5, 0), (1, 5, 0), (1, 5, 86_400), (1, None, -1), (1, 6, None), (2, None, None), (2, None, None), (None, 5, 0)]
+    given = spark.createDataFrame(rows, "userid int, movieid int, times int")
+    for size in (1_000, 3):  # rows as they lie, and dealt to three tasks
+        monkeypatch.setattr(ratings, "ROWS_PER_TASK", size)
+        found = ratings.user_activity_span(given)
+        times = F.unix_seconds("first_time").alias("first"), F.unix_seconds("last_time").alias("last")
+        assert sorted(map(tuple, found.select("userid", "ratings", "movies", "active_days", *times).collect())) == [(1, 5, 2, 3, -1, 86_400), (2, 2, 0, 0, None, None)]
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+        assert plan.count("Exchange hashpartitioning") == 2 and "Expand" not in plan
+
+
 def test_number_rules(spark):
     texts = ["5", "+5", "-0", " 5", "5 ", "1.5", "1e3", "0x1F", "٣", "", "9223372036854775807", "9223372036854775808"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
